@@ -58,9 +58,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast a table whose row count is bounded by construction.
 
-    The bound is checked: the table is counted once (callers pass tiny
-    aggregates such as scaler statistics), and a larger table is joined
-    with a shuffle instead.
+    The bound is checked: the table is persisted and counted once (callers
+    pass small aggregates such as one row per series), and a larger table
+    is joined with a shuffle instead.
     """
+    df = df.persist()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
