@@ -278,3 +278,29 @@ def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate arrival-delay quantiles per installation, in seconds."""
     return quality.lateness_quantiles(read_readings(spark, data_dir))
+
+
+def upsert_readings(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Merge readings into a keyed store in batches of arrival time, so each
+    installation and timestamp holds its latest delivered values.
+
+    Batch bounds are approximate quantiles of ``received_at``; the result
+    does not depend on them, nor on replaying a batch.
+    """
+    from heliotrope.operators.dedupe import latest_delivery
+    from heliotrope.sources.store import merge_latest, read_store
+
+    readings = read_readings(spark, data_dir)
+    micros = cal.micros_since_epoch("received_at")
+    cuts = readings.select(micros.alias("m")).approxQuantile("m", [i / batches for i in range(1, batches)], 0.01)
+    store = f"{run_dir(spark, 'upsert_readings')}/store"
+    lo = None
+    for hi in list(cuts) + [None]:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (micros > F.lit(lo))
+        if hi is not None:
+            cond = cond & (micros <= F.lit(hi))
+        merge_latest(spark, store, readings.filter(cond), [*KEY, "ts"], latest_delivery())
+        lo = hi
+    return read_store(spark, store).select(*readings.columns)

@@ -59,13 +59,15 @@ def finish_clean(filled: DataFrame, years=config.EXCLUDED_YEARS,
 
 def clean_readings(readings: DataFrame, keys=config.KEYS, limit: int = config.FILL_LIMIT,
                    years=config.EXCLUDED_YEARS, from_year: int | None = config.EXCLUDE_FROM_YEAR,
-                   rainfall_floor: float | None = None, keep_grid: bool = False) -> DataFrame:
+                   rainfall_floor: float | None = None, keep_grid: bool = False,
+                   order=None) -> DataFrame:
     """Raw readings to cleaned daytime readings, one row per series and slot.
 
-    With ``keep_grid`` the grid position ``pos`` and bucket ``gb`` stay, for
-    plans that number rows next.
+    ``order`` is the tie-break that picks one row per series and timestamp
+    (default: latest delivery).  With ``keep_grid`` the grid position
+    ``pos`` and bucket ``gb`` stay, for plans that number rows next.
     """
-    deduped = dedupe_timestamps(readings, keys)
+    deduped = dedupe_timestamps(readings, keys, order=order)
     filled = filled_grid(deduped, readings, keys, limit, rainfall_floor=rainfall_floor)
     out = finish_clean(filled, years, from_year)
     extra = ["pos", "gb"] if keep_grid else []
