@@ -57,3 +57,42 @@ def append_new(spark: SparkSession, store: str, rows: DataFrame, keys) -> None:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store).drop(PART)
+
+
+def replace_keys(spark: SparkSession, store: str, fresh: DataFrame, affected: DataFrame, keys,
+                 ts: str) -> None:
+    """Replace the rows of ``store`` whose ``keys`` appear in ``affected``
+    by ``fresh`` (recomputed rows for those keys).
+
+    ``affected`` holds ``keys`` (which include ``ts``); only the months they
+    and ``fresh`` touch are read and rewritten.
+    """
+    keys = list(keys)
+    fresh = fresh.withColumn(PART, F.date_format(F.col(ts), "yyyy-MM"))
+    affected = affected.select(*keys).withColumn(PART, F.date_format(F.col(ts), "yyyy-MM"))
+    months = [r[0] for r in affected.select(PART).union(fresh.select(PART)).distinct().collect()]
+    if not months:
+        return
+    if table_exists(spark, store):
+        old = (spark.read.parquet(store).filter(F.col(PART).isin(months))
+               .join(affected.drop(PART), keys, "left_anti"))
+        rows = old.unionByName(fresh.select(*old.columns))
+    else:
+        rows = fresh
+    staging = f"{store}_staging/{uuid.uuid4().hex}"
+    rows.write.partitionBy(PART).parquet(staging)
+    written = spark.read.parquet(staging)
+    (
+        written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PART).parquet(store)
+    )
+    # Months that lost every row are emptied explicitly.
+    emptied = set(months) - {r[0] for r in written.select(PART).distinct().collect()}
+    if emptied and table_exists(spark, store):
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for m in emptied:
+            p = jvm.org.apache.hadoop.fs.Path(f"{store}/{PART}={m}")
+            fs = p.getFileSystem(conf)
+            if fs.exists(p):
+                fs.delete(p, True)
