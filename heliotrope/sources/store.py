@@ -34,7 +34,7 @@ def merge_latest(spark: SparkSession, store: str, batch: DataFrame, keys, order:
     if not months:
         return
     if table_exists(spark, store):
-        existing = spark.read.parquet(store).filter(F.col(PART).isin(months))
+        existing = spark.read.schema(batch.schema).parquet(store).filter(F.col(PART).isin(months))
         rows = existing.unionByName(batch.select(*existing.columns))
     else:
         rows = batch
@@ -42,7 +42,7 @@ def merge_latest(spark: SparkSession, store: str, batch: DataFrame, keys, order:
     staging = f"{store}_staging/{uuid.uuid4().hex}"
     merged.write.partitionBy(PART).parquet(staging)
     (
-        spark.read.parquet(staging).write.mode("overwrite")
+        spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(store)
     )
 
@@ -55,8 +55,12 @@ def append_new(spark: SparkSession, store: str, rows: DataFrame, keys) -> None:
     rows.write.mode("append").parquet(store)
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).drop(PART)
+def read_store(spark: SparkSession, store: str, like: DataFrame | None = None) -> DataFrame:
+    """The store's rows; ``like`` gives the schema when the store may be empty."""
+    reader = spark.read
+    if like is not None:
+        reader = reader.schema(like.withColumn(PART, F.lit("")).schema)
+    return reader.parquet(store).drop(PART)
 
 
 def replace_keys(spark: SparkSession, store: str, fresh: DataFrame, affected: DataFrame, keys,
@@ -74,14 +78,14 @@ def replace_keys(spark: SparkSession, store: str, fresh: DataFrame, affected: Da
     if not months:
         return
     if table_exists(spark, store):
-        old = (spark.read.parquet(store).filter(F.col(PART).isin(months))
+        old = (spark.read.schema(fresh.schema).parquet(store).filter(F.col(PART).isin(months))
                .join(affected.drop(PART), keys, "left_anti"))
         rows = old.unionByName(fresh.select(*old.columns))
     else:
         rows = fresh
     staging = f"{store}_staging/{uuid.uuid4().hex}"
     rows.write.partitionBy(PART).parquet(staging)
-    written = spark.read.parquet(staging)
+    written = spark.read.schema(rows.schema).parquet(staging)
     (
         written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(PART).parquet(store)
