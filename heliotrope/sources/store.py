@@ -26,27 +26,83 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+SERIES_PART = "series_part"
+
+
+def series_part(keys, n_parts: int) -> Column:
+    """Hash bucket of a series key: the partition column of stores whose
+    rows are replaced a whole series at a time."""
+    return F.pmod(F.xxhash64(*keys), F.lit(n_parts)).cast("int")
+
+
 def merge_latest(spark: SparkSession, store: str, batch: DataFrame, keys, order: list[Column],
-                 ts: str = "ts") -> None:
-    """Merge ``batch`` into ``store``: per key, the first row in ``order``."""
-    batch = batch.withColumn(PART, F.date_format(F.col(ts), "yyyy-MM"))
-    months = [r[0] for r in batch.select(PART).distinct().collect()]
-    if not months:
+                 ts: str = "ts", part: str = PART) -> None:
+    """Merge ``batch`` into ``store``: per key, the first row in ``order``.
+
+    The store is partitioned by ``part``: the month of ``ts`` by default,
+    or a column the batch already carries (such as ``SERIES_PART``).
+    """
+    if part == PART:
+        batch = batch.withColumn(PART, F.date_format(F.col(ts), "yyyy-MM"))
+    values = [r[0] for r in batch.select(part).distinct().collect()]
+    if not values:
         return
     if table_exists(spark, store):
-        existing = spark.read.schema(batch.schema).parquet(store).filter(F.col(PART).isin(months))
+        existing = spark.read.schema(batch.schema).parquet(store).filter(F.col(part).isin(values))
         rows = existing.unionByName(batch.select(*existing.columns))
     else:
         rows = batch
     merged = latest_per_key(rows, keys, order)
     staging = f"{store}_staging/{uuid.uuid4().hex}"
-    merged.write.partitionBy(PART).parquet(staging)
+    merged.write.partitionBy(part).parquet(staging)
     (
         spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(store)
+        .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(store)
     )
 
 
+def replace_series(spark: SparkSession, store: str, fresh: DataFrame, touched: DataFrame,
+                   keys, part: str = SERIES_PART) -> None:
+    """Replace every row of the series in ``touched`` by ``fresh``.
+
+    ``fresh`` holds the recomputed rows of exactly those series, ``touched``
+    their keys; both carry ``part``.  Only the partitions of the touched
+    series are read and rewritten; partitions left without rows are emptied.
+    """
+    keys = list(keys)
+    values = [r[0] for r in touched.select(part).distinct().collect()]
+    if not values:
+        return
+    if table_exists(spark, store):
+        old = (spark.read.schema(fresh.schema).parquet(store).filter(F.col(part).isin(values))
+               .join(touched.select(*keys).distinct(), keys, "left_anti"))
+        rows = old.unionByName(fresh.select(*old.columns))
+    else:
+        rows = fresh
+    _swap_partitions(spark, store, rows, part, values)
+
+
+def _swap_partitions(spark: SparkSession, store: str, rows: DataFrame, part: str, values) -> None:
+    """Write ``rows`` to a staging folder, swap their partitions into
+    ``store`` and empty the partitions in ``values`` that got no rows."""
+    staging = f"{store}_staging/{uuid.uuid4().hex}"
+    rows.write.partitionBy(part).parquet(staging)
+    written = spark.read.schema(rows.schema).parquet(staging)
+    (
+        written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part).parquet(store)
+    )
+    emptied = set(values) - {r[0] for r in written.select(part).distinct().collect()}
+    if emptied and table_exists(spark, store):
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for v in emptied:
+            p = jvm.org.apache.hadoop.fs.Path(f"{store}/{part}={v}")
+            fs = p.getFileSystem(conf)
+            if fs.exists(p):
+                fs.delete(p, True)
+
+
 def append_new(spark: SparkSession, store: str, rows: DataFrame, keys) -> None:
     """Append rows whose key is not yet in ``store`` (rerun-safe appends)."""
     if table_exists(spark, store):
@@ -55,12 +111,13 @@ def append_new(spark: SparkSession, store: str, rows: DataFrame, keys) -> None:
     rows.write.mode("append").parquet(store)
 
 
-def read_store(spark: SparkSession, store: str, like: DataFrame | None = None) -> DataFrame:
+def read_store(spark: SparkSession, store: str, like: DataFrame | None = None,
+               part: str = PART) -> DataFrame:
     """The store's rows; ``like`` gives the schema when the store may be empty."""
     reader = spark.read
     if like is not None:
-        reader = reader.schema(like.withColumn(PART, F.lit("")).schema)
-    return reader.parquet(store).drop(PART)
+        reader = reader.schema(like.withColumn(part, F.lit("")).schema)
+    return reader.parquet(store).drop(part)
 
 
 def replace_keys(spark: SparkSession, store: str, fresh: DataFrame, affected: DataFrame, keys,
@@ -83,20 +140,4 @@ def replace_keys(spark: SparkSession, store: str, fresh: DataFrame, affected: Da
         rows = old.unionByName(fresh.select(*old.columns))
     else:
         rows = fresh
-    staging = f"{store}_staging/{uuid.uuid4().hex}"
-    rows.write.partitionBy(PART).parquet(staging)
-    written = spark.read.schema(rows.schema).parquet(staging)
-    (
-        written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART).parquet(store)
-    )
-    # Months that lost every row are emptied explicitly.
-    emptied = set(months) - {r[0] for r in written.select(PART).distinct().collect()}
-    if emptied and table_exists(spark, store):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for m in emptied:
-            p = jvm.org.apache.hadoop.fs.Path(f"{store}/{PART}={m}")
-            fs = p.getFileSystem(conf)
-            if fs.exists(p):
-                fs.delete(p, True)
+    _swap_partitions(spark, store, rows, PART, months)
