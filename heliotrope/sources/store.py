@@ -141,3 +141,42 @@ def replace_keys(spark: SparkSession, store: str, fresh: DataFrame, affected: Da
     else:
         rows = fresh
     _swap_partitions(spark, store, rows, PART, months)
+
+
+def replace_from(spark: SparkSession, store: str, fresh: DataFrame, starts: DataFrame, keys,
+                 ts: str = "ts") -> None:
+    """Replace each series' rows from a time onward by ``fresh``.
+
+    ``starts`` holds ``keys`` and ``_from`` per touched series (null: the
+    whole series); ``fresh`` holds exactly the recomputed rows at or after
+    ``_from``.  The store is partitioned by the month of ``ts``; only months
+    from the earliest ``_from`` on are read, and months left without rows
+    are emptied.
+    """
+    keys = list(keys)
+    fresh = fresh.withColumn(PART, F.date_format(F.col(ts), "yyyy-MM"))
+    starts = starts.select(*keys, "_from")
+    lows = starts.agg(F.min("_from").alias("lo"), F.count_if(F.col("_from").isNull()).alias("whole")).first()
+    if lows is None or (lows["lo"] is None and not lows["whole"]):
+        return
+    if table_exists(spark, store):
+        old = spark.read.schema(fresh.schema).parquet(store)
+        if not lows["whole"]:
+            old = old.filter(F.col(PART) >= F.lit(lows["lo"].strftime("%Y-%m")))
+        # A row is stale when its series is touched (has a match in
+        # ``starts``) and it lies in the replaced range.
+        hit = old.join(starts.withColumn("_t", F.lit(True)), keys, "left")
+        touched = F.col("_t").isNotNull()
+        stale = F.col("_from").isNull() | (F.col(ts) >= F.col("_from"))
+        months = [r[0] for r in hit.filter(touched & stale).select(PART).union(fresh.select(PART))
+                  .distinct().collect()]
+        if not months:
+            return
+        rows = (hit.filter(F.col(PART).isin(months)).filter(~(touched & stale))
+                .select(*fresh.columns).unionByName(fresh))
+    else:
+        months = [r[0] for r in fresh.select(PART).distinct().collect()]
+        if not months:
+            return
+        rows = fresh
+    _swap_partitions(spark, store, rows, PART, months)
