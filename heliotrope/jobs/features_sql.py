@@ -92,3 +92,9 @@ FROM ranked
 
 POWER_SAMPLES_SQL = _samples_sql("active_power", False)
 TEMPERATURE_SAMPLES_SQL = _samples_sql("panel_temp", True)
+
+# The feature table with the 40 features packed, in model order, into one list.
+PACKED_FEATURES_SQL = (
+    "SELECT install_id, ts, list_value(" + ", ".join(config.FEATURES) + ") AS features, "
+    f"wind_direction, active_power, panel_temp FROM ({BUILD_FEATURES_SQL}) AS built"
+)
