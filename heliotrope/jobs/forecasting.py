@@ -215,29 +215,37 @@ def score_saved_forecaster(spark: SparkSession, data_dir: str, model_path: str |
                          _unscaled(fc, "prediction_label_0").alias("predicted"))
 
 
-def backfill_forecasts(spark: SparkSession, data_dir: str, model_version: str = "backfill-1",
-                       model_path: str | None = None) -> DataFrame:
-    """Score all past windows with a saved forecaster and merge the
-    predictions into a forecast table keyed by installation, variable,
-    horizon, target time and model version.  A rerun with the same version
-    replaces its rows; other versions are untouched."""
-    fc = _saved_power_forecaster(spark, data_dir, model_path)
-    scored = fc.transform(_all_windows(spark, data_dir, fc))
+def forecast_rows(scored: DataFrame, fc, model_version: str, keep=()) -> DataFrame:
+    """One forecast row per scored window and label: installation, variable,
+    horizon, issue time (one step before the window's label row), target
+    time and the prediction in physical units."""
     step = config.STEP_SECONDS
     rows = []
     for label in fc.labels:
         h = int(label.split("_")[1])
         issued = F.timestamp_add("SECOND", F.lit(-step), F.col("ts"))
         rows.append(scored.select(
-            *KEY, F.lit(fc.target).alias("variable"), F.lit(h).cast("int").alias("horizon_steps"),
+            *KEY, *keep, F.lit(fc.target).alias("variable"), F.lit(h).cast("int").alias("horizon_steps"),
             issued.alias("issued_at"),
             F.timestamp_add("SECOND", F.lit((h + 1) * step), issued).alias("target_ts"),
             _unscaled(fc, f"prediction_{label}").alias("predicted"),
-            F.lit(model_version).alias("model_version"),
-            F.lit(int(time.time() * 1e6)).alias("_written")))
-    batch = rows[0]
+            F.lit(model_version).alias("model_version")))
+    out = rows[0]
     for r in rows[1:]:
-        batch = batch.unionByName(r)
+        out = out.unionByName(r)
+    return out
+
+
+def backfill_forecasts(spark: SparkSession, data_dir: str, model_version: str = "backfill-1",
+                       model_path: str | None = None) -> DataFrame:
+    """Score all past windows with a saved forecaster and merge the
+    predictions into a forecast table keyed by installation, variable,
+    horizon, target time and model version.  A rerun with the same version
+    replaces its rows; other versions are untouched."""
+    fc = _saved_power_forecaster(spark, data_dir, model_path)
+    scored = fc.transform(_all_windows(spark, data_dir, fc))
+    batch = forecast_rows(scored, fc, model_version).withColumn(
+        "_written", F.lit(int(time.time() * 1e6)))
     table = store_folder(spark, data_dir, "backfilled_forecasts")
     key = [*KEY, "variable", "horizon_steps", "target_ts", "model_version"]
     merge_latest(spark, table, batch, key, [F.col("_written").desc()], ts="target_ts")

@@ -26,6 +26,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a complete earlier write is there.
+
+    For per-batch files of a stream: a replayed batch has the same input,
+    so it reuses what its first attempt wrote instead of replacing files
+    that frames of the same batch may already list.
+    """
+    if not table_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+
+
 SERIES_PART = "series_part"
 
 
