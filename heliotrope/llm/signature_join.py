@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotrope.llm import text_arrays as ta
@@ -239,9 +239,8 @@ def _nodes(leaves: DataFrame, sets: DataFrame) -> DataFrame:
     rows = leaves.join(sets, "set_id")
     weight = rows.groupBy("tree", "component").agg(F.sum("n").alias("w")).withColumn(
         "own", F.when(F.col("w") >= NODE_SHINGLES // 8, F.col("component")))
-    whole = weight.groupBy("tree", "own").agg(F.ceil(F.sum("w") / NODE_SHINGLES).alias("parts"))
-    places = weight.join(whole, (weight["tree"] == whole["tree"]) & weight["own"].eqNullSafe(whole["own"])).select(
-        weight["tree"], "component", weight["own"], "parts")
+    in_node = Window.partitionBy("tree", "own")
+    places = weight.select("tree", "component", "own", F.ceil(F.sum("w").over(in_node) / NODE_SHINGLES).alias("parts"))
     placed = rows.join(places, ["tree", "component"]).withColumn(
         "part", F.pmod(F.xxhash64("set_id"), F.greatest("parts", F.lit(1))))
     return placed.groupBy("tree", "own", "part").agg(
@@ -252,7 +251,7 @@ def _nodes(leaves: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
-                       percent: int = 90, folder: str | None = None) -> DataFrame:
+                       percent: int = 90, folder: str | None = None, keep_row: bool = False) -> DataFrame:
     """(``id_col``, n_shingles, component_id) for every row of ``docs``.
 
     Words are split at white space, with A to Z in lower case.  A text of
@@ -319,6 +318,30 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = names.filter("_l")
     joined = joined.join(joined.groupBy("component").agg(F.min("low").alias("component_id")), "component").select(
         "set_id", "component_id")
-    return signed.select("doc", "n", "set_id").join(alone.union(joined), "set_id", "left").select(
+    extra = ["row"] if keep_row else []
+    return signed.select("doc", "n", "set_id", *extra).join(alone.union(joined), "set_id", "left").select(
         F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.coalesce("component_id", "doc")).otherwise(F.col("doc")).alias("component_id"))
+        F.when(F.col("n") > 0, F.coalesce("component_id", "doc")).otherwise(F.col("doc")).alias("component_id"), *extra)
+
+
+def keep_one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                           percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component one row stays,
+    the one with the smallest id.
+
+    Texts without words are never copies of each other, so all such rows stay.
+    Columns are those of ``docs``.
+    """
+    folder = run_dir(docs.sparkSession, "jaccard")
+    classes = write_table(jaccard_components(docs, id_col, text_col, words, percent, folder, keep_row=True),
+                          f"{folder}/classes").filter("n_shingles > 0")
+    group = F.coalesce(F.col("component_id"), F.col("row"))
+    first = F.min(F.struct(F.col(id_col).isNull().alias("last"), id_col, "row"))["row"]
+    stays = classes.groupBy(group.alias("g")).agg(first.alias("row")).select("row").distinct()
+    rows = classes.groupBy("row").agg(F.count("*").alias("copies")).join(stays.withColumn("stays", F.lit(True)), "row", "left")
+    special = write_table(rows.filter("stays is null or copies > 1").select(F.col("row").alias("_row"), "stays"), f"{folder}/special")
+    again = write_table(special.filter("stays").select("_row"), f"{folder}/repeated")
+    named = docs.withColumn("_row", F.xxhash64(F.col(id_col).cast("long"), F.col(text_col)))
+    # Rows that repeat as a whole are few, and the copies of one are combined before they move.
+    return named.join(special, "_row", "left_anti").unionByName(
+        named.join(again, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
