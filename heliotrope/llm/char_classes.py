@@ -13,8 +13,8 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 @lru_cache(1)
 def class_table() -> np.ndarray:
     """The class of every code point."""
-    points = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
-    everything = "".join(points)
+    points = np.arange(0x110000, dtype="<u4")
+    everything = points[(points < 0xD800) | (points >= 0xE000)].tobytes().decode("utf-32-le")
     table = np.full(0x110000, OTHER, np.uint8)
     for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
         for m in regex.finditer(pattern, everything):

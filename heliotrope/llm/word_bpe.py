@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from heliotrope.llm.char_classes import SPACE, class_table, code_points
 from heliotrope.session import run_dir, write_table
 
-BLOCK_CHARS = 8 << 20
-OUTPUT_BYTES = 8 << 20
+BLOCK_CHARS = 20 << 20
+OUTPUT_BYTES = 4 << 20
 KNOWN_WORDS = 2_000_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -61,23 +61,30 @@ def split_words(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
 
 
+def _compress(content: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=6).compress(content, asbytes=True) if content else b""
+
+
 def _pack(values: np.ndarray) -> bytes:
-    """Compressed whole numbers below 2^32, low bytes first, then the higher ones."""
-    planes = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return pa.compress(planes, "zstd", asbytes=True) if planes else b""
+    """Compressed whole numbers below 2^32: a byte for each, and the rest of those that need more."""
+    more = np.ascontiguousarray(values[values >= 255] - 255, "<u4").view(np.uint8).reshape(-1, 4).T
+    return len(more[0]).to_bytes(8, "little") + _compress(np.minimum(values, 255).astype(np.uint8).tobytes() + more.tobytes())
 
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
     if not n:
         return np.zeros(0, np.uint32)
-    planes = pa.decompress(packed, 4 * n, "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, n).T).view("<u4").ravel()
+    m = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], n + 4 * m, "zstd", asbytes=True), np.uint8)
+    values = planes[:n].astype(np.uint32)
+    values[values == 255] += np.ascontiguousarray(planes[n:].reshape(4, m).T).view("<u4").ravel()
+    return values
 
 
 def _pack_strings(parts: list[bytes]) -> dict:
     whole = b"".join(parts)
     return {"n": len(parts), "lengths": _pack(np.array([len(x) for x in parts], np.uint32)), "size": len(whole),
-            "content": pa.compress(whole, "zstd", asbytes=True) if whole else b""}
+            "content": _compress(whole)}
 
 
 def _unpack_strings(x: dict) -> list[bytes]:
