@@ -68,28 +68,34 @@ class LanguageModel:
         return block.astype(np.float32) @ self.weights / size[:, None].astype(np.float32)
 
 
-def fit_kernel(grams: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+def _unit_rows(packed: np.ndarray) -> np.ndarray:
+    """Presence vectors from their bits, scaled to length 1."""
+    rows = np.unpackbits(packed, axis=1).astype(np.float32)
+    return rows / np.sqrt(np.maximum(rows.sum(1), 1))[:, None]
+
+
+def fit_kernel(packed: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
     """One-versus-rest kernel ridge regression over Nyström features.
 
-    Landmarks are the first rows, in turns over the languages, so that a rare
-    language has its share."""
+    ``packed`` has the presence bits of a text in each row.  Landmarks are the
+    first rows, in turns over the languages, so that a rare one has its share."""
     languages = sorted(set(labels))
     kind = np.array([languages.index(x) for x in labels])
-    x = grams.astype(np.float32) / np.sqrt(np.maximum(grams.sum(1), 1))[:, None].astype(np.float32)
     turn = np.zeros(len(kind), np.int64)
     for k in range(len(languages)):
         turn[kind == k] = np.arange((kind == k).sum())
-    chosen = x[np.argsort(turn, kind="stable")[:landmarks]]
+    chosen = _unit_rows(packed[np.argsort(turn, kind="stable")[:landmarks]])
     value, vector = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     good = value > 1e-6 * value.max()
     root = vector[:, good] / np.sqrt(value[good])
-    z = (x @ chosen.T).astype(np.float64) @ root
+    kernel = [_unit_rows(packed[i:i + BLOCK_TEXTS]) @ chosen.T for i in range(0, len(packed), BLOCK_TEXTS)]
+    z = np.concatenate(kernel).astype(np.float64) @ root
     share = np.bincount(kind) / len(kind)
     balance = 1 / share[kind]  # each language weighs the same
     target = (kind[:, None] == np.arange(len(languages))).astype(np.float64)
     left = z.T @ (z * balance[:, None]) + ridge * len(z) * np.eye(z.shape[1])
     ridge_fit = np.linalg.solve(left, z.T @ (target * balance[:, None]))
-    return LanguageModel(languages, (chosen.T.astype(np.float64) @ (root @ ridge_fit)).astype(np.float32))
+    return LanguageModel(languages, chosen.T @ (root @ ridge_fit).astype(np.float32))
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +131,7 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str =
         2 * train_texts).collect()
     if not sample:
         return None
-    grams = np.unpackbits(np.frombuffer(b"".join(r.grams for r in sample), np.uint8)).reshape(len(sample), BINS)
+    grams = np.frombuffer(b"".join(r.grams for r in sample), np.uint8).reshape(len(sample), BINS // 8)
     return fit_kernel(grams, [r.lang for r in sample], **fit)
 
 
