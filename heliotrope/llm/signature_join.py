@@ -11,10 +11,11 @@ Two texts link when their sets of distinct word shingles overlap by at least
    a tree is named by the smallest shared key.  Nodes hold up to about
    ``NODE_SHINGLES`` shingles, with the range of their sizes and components.
 3. Links within nodes, then among one set per component and node, give first
-   components.  Then trees that share a key are traversed pairwise.  A pair of
-   nodes is dropped if its sizes can't link or it lies in one component;
-   inside a task, OR-combined bitmaps of ever smaller nodes bound the largest
-   possible overlap before any two sets are compared.
+   components.  Only sets that share a key with another component go on.  Trees
+   that share such a key are traversed pairwise.  A pair of nodes is dropped if
+   its sizes can't link, it lies in one component, or the OR-combined bitmaps of
+   the two bound their overlap too low; only then do shingles move.  Inside a
+   task, bitmaps of ever smaller nodes do the same before two sets are compared.
 
 Thus a large group of near copies costs no comparison of all its pairs, and
 no group has to fit into one task.
@@ -219,6 +220,45 @@ def _link_within(percent: int):
     return run
 
 
+def _sketch(batches):
+    """For each node, the OR of its sets' bitmaps, and how many shingles of a set
+    it can't show, at full and at half size."""
+    for batch in batches:
+        for node, members in zip(batch["node"], batch["members"]):
+            sets = [np.frombuffer(m["shingles"], np.uint64) for m in members.as_py()]
+            bits = np.zeros(1 << max(8, int(4 * max(map(len, sets))).bit_length()), bool)
+            hidden = half = 0
+            for s in sets:
+                at = (ta.mix(s) % np.uint64(len(bits))).astype(np.int64)
+                bits[at] = True
+                hidden = max(hidden, len(s) - len(np.unique(at)))
+                half = max(half, len(s) - len(np.unique(at % (len(bits) // 2))))
+            yield pa.RecordBatch.from_pydict({"node": [node.as_py()], "bits": [np.packbits(bits).tobytes()],
+                                              "hidden": [hidden], "half": [half]})
+
+
+def largest_overlap(one: dict, two: dict) -> int:
+    """A bound on the shingles that a set of one node shares with a set of another, by their sketches."""
+    if len(one["bits"]) < len(two["bits"]):
+        one, two = two, one
+    a, b = np.frombuffer(one["bits"], np.uint8), np.frombuffer(two["bits"], np.uint8)
+    hidden = one["hidden"]
+    if len(a) == 2 * len(b):
+        a, hidden = a[:len(b)] | a[len(b):], one["half"]
+    elif len(a) > len(b):
+        return 1 << 62
+    return int(np.bitwise_count(a & b).sum()) + min(hidden, two["hidden"])
+
+
+def _may_link(percent: int):
+    def run(batches):
+        for batch in batches:
+            keep = [(100 + percent) * largest_overlap(a, b) >= percent * (low + o_low) for a, b, low, o_low in zip(
+                *[batch[c].to_pylist() for c in ("sketch", "o_sketch", "low", "o_low")])]
+            yield batch.select(["node", "o_node"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
 def _link_between(percent: int):
     def run(batches):
         for batch in batches:
@@ -270,7 +310,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                          f"{folder}/signatures")
 
     # Keys that at least two different sets have.
-    keyed = signed.select("set_id", F.explode("keys").alias("key"))
+    keyed = signed.select("set_id", F.explode("keys").alias("key")).repartition("key")  # one exchange serves both uses
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter(
         "a != b").select("key")
     postings = write_table(keyed.join(shared, "key").distinct(), f"{folder}/postings")
@@ -292,18 +332,26 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                          f"{folder}/links-among")
     known = components(first.union(second), f"{folder}/known")
 
-    leaves = trees.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "tree", F.coalesce("component", "set_id").alias("component"))
+    # What is left to link has a key in common with a set of another component.
+    placed = postings.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").join(trees, "set_id").select(
+        "key", "set_id", "tree", F.coalesce("component", "set_id").alias("component"))
+    between = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("key")
+    placed = write_table(placed.join(between, "key"), f"{folder}/placed")
+    leaves = placed.select("set_id", "tree", "component").distinct()
     nodes = write_table(_nodes(leaves, sets), f"{folder}/nodes")
-    head = nodes.select("node", "tree", "low", "high", "c_low", "c_high")
-    met = postings.join(trees, "set_id").select("key", "tree").distinct()
+    sketches = nodes.select("node", "members").mapInArrow(_sketch, "node long, bits binary, hidden long, half long")
+    head = write_table(nodes.select("node", "tree", "low", "high", "c_low", "c_high").join(
+        sketches.select("node", F.struct("bits", "hidden", "half").alias("sketch")), "node"), f"{folder}/sketches")
+    met = placed.select("key", "tree").distinct()
     pairs = met.join(met.withColumnRenamed("tree", "other"), "key").filter("tree <= other").select(
         "tree", "other").distinct()
     other = head.select(*[F.col(c).alias(f"o_{c}") for c in head.columns])
     pairs = pairs.join(head, "tree").join(other, F.col("other") == F.col("o_tree")).filter(
         (F.col("tree") != F.col("other")) | (F.col("node") <= F.col("o_node"))).filter(
         (F.col("high") * 100 >= F.col("o_low") * percent) & (F.col("o_high") * 100 >= F.col("low") * percent)
-        & (F.least("c_low", "o_c_low") != F.greatest("c_high", "o_c_high"))).select("node", "o_node")
+        & (F.least("c_low", "o_c_low") != F.greatest("c_high", "o_c_high"))).select(
+            "node", "o_node", "sketch", "o_sketch", "low", "o_low")
+    pairs = write_table(pairs.mapInArrow(_may_link(percent), "node long, o_node long"), f"{folder}/pairs")
     right = nodes.select(F.col("node").alias("o_node"), F.col("members").alias("others"))
     last = pairs.join(nodes.select("node", "members"), "node").join(right, "o_node").select(
         "members", F.when(F.col("node") != F.col("o_node"), F.col("others")).alias("others"))
