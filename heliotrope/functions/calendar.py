@@ -23,11 +23,13 @@ def fractional_hour(ts="ts") -> Column:
 
 
 def date_text(ts="ts") -> Column:
-    return F.date_format(col(ts), "yyyy-MM-dd")
+    """The wall-clock date as written, whatever the session's time zone."""
+    return F.substring(col(ts).cast("string"), 1, 10)
 
 
 def time_text(ts="ts") -> Column:
-    return F.date_format(col(ts), "HH:mm:ss")
+    """The wall-clock time as written, without fractions of a second."""
+    return F.substring(col(ts).cast("string"), 12, 8)
 
 
 def calendar_columns(ts="ts") -> dict[str, Column]:

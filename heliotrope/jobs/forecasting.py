@@ -20,8 +20,8 @@ from heliotrope.session import run_dir, write_table
 from heliotrope.sources.store import merge_latest, read_store, table_exists
 
 KEY = list(config.KEYS)
-# Boosted trees see only the last history rows, which keeps each iteration cheap.
-BOOSTED_LAST_ROWS = 3
+FIRST_ITERATIONS = 25
+PATIENCE = 7
 POWER = ("active_power", ("label_0",))
 TEMPERATURE = ("panel_temp", ("label_0", "label_6"))
 
@@ -45,13 +45,14 @@ def _write_csv(df: DataFrame, path: str) -> None:
 
 
 def _slice(scored: DataFrame, fc, label: str, seed: int = 0, length: int = 288) -> DataFrame:
-    """A run of ``length`` consecutive test predictions in time order,
-    ending at a position drawn with ``seed``."""
+    """The first ``length`` test predictions, in time order, of one installation
+    drawn with ``seed``."""
     pairs = scored.select(*KEY, "ts", _unscaled(fc, label).alias("actual"),
                           _unscaled(fc, f"prediction_{label}").alias("predicted"))
     pairs = pairs.withColumn("variable", F.lit(fc.target)).withColumn(
         "horizon_steps", F.lit(int(label.split("_")[1]))).withColumnRenamed("ts", "target_ts")
-    return mo.forecast_slice(pairs, end=length, length=length)
+    one = pairs.select(*KEY).distinct().orderBy(F.xxhash64(*KEY, F.lit(seed)), *KEY).limit(1)
+    return mo.forecast_slice(pairs.join(one, KEY), end=length, length=length)
 
 
 def train_and_report(spark: SparkSession, data_dir: str, target: str, labels, folder: str,
@@ -61,8 +62,7 @@ def train_and_report(spark: SparkSession, data_dir: str, target: str, labels, fo
     forecast-versus-actual slice (plus the training log for boosted trees)."""
     horizons = tuple(int(label.split("_")[1]) for label in labels)
     samples, stats, _ = fjobs._samples(spark, data_dir, target, horizons, folder.rsplit("/", 1)[-1])
-    last = BOOSTED_LAST_ROWS if kind == "boosted" else None
-    fc = fo.fit_forecaster(samples, target, labels, kind, stats, last_rows=last)
+    fc = fo.fit_forecaster(samples, target, labels, kind, stats)
     fo.save_forecaster(spark, fc, f"{folder}/model")
     test = samples.filter(F.col("split") == "test")
     scored = write_table(fc.transform(test), f"{folder}/test_predictions")
@@ -81,7 +81,7 @@ def train_and_report(spark: SparkSession, data_dir: str, target: str, labels, fo
     report = write_table(report, f"{folder}/metrics_table")
     _write_csv(report, f"{folder}/metrics_csv")
     if kind == "boosted":
-        hist = fo.iteration_history(fc.models[labels[0]], samples, labels[0], last)
+        hist = fo.iteration_history(fc.models[labels[0]], samples, labels[0])
         _write_csv(spark.createDataFrame(hist, fo.HISTORY_SCHEMA), f"{folder}/training_log")
     return report, fc, samples
 
@@ -123,36 +123,37 @@ def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _boosted_power(spark, data_dir, name, **params):
+def _boosted_power(spark, data_dir, name, patience: int = PATIENCE):
+    """Samples, a boosted power forecaster, its history and where early stopping
+    ends it.  The forecaster grows until the stopping rule fires, or has
+    ``MAX_ITERATIONS``; with the same seed, a longer fit repeats a shorter one."""
     samples, stats, _ = fjobs._samples(spark, data_dir, "active_power", (0,), name)
-    fc = fo.fit_forecaster(samples, "active_power", ["label_0"], "boosted", stats,
-                           last_rows=BOOSTED_LAST_ROWS, **params)
-    return samples, fc
+    iterations = FIRST_ITERATIONS
+    while True:
+        fc = fo.fit_forecaster(samples, "active_power", ["label_0"], "boosted", stats, max_iter=iterations)
+        hist = spark.createDataFrame(fo.iteration_history(fc.models["label_0"], samples, "label_0"), fo.HISTORY_SCHEMA)
+        stop = early_stop(hist.withColumn("run_id", F.lit(0)), patience, carry=()).first()
+        if stop["stop_epoch"] < iterations - 1 or iterations >= fo.MAX_ITERATIONS:
+            return samples, fc, hist.filter(F.col("epoch") <= stop["stop_epoch"]), stop
+        iterations = min(2 * iterations, fo.MAX_ITERATIONS)
 
 
 def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation MSE and MAE after each boosting iteration of
-    a power forecaster, in scaled units."""
-    samples, fc = _boosted_power(spark, data_dir, "loss_history")
-    hist = fo.iteration_history(fc.models["label_0"], samples, "label_0", BOOSTED_LAST_ROWS)
-    return spark.createDataFrame(hist, fo.HISTORY_SCHEMA)
+    a power forecaster until early stopping ends it, in scaled units."""
+    return _boosted_power(spark, data_dir, "loss_history")[2]
 
 
-def fit_with_early_stopping(spark: SparkSession, data_dir: str, patience: int = 7,
-                            max_iter: int = 60) -> DataFrame:
+def fit_with_early_stopping(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
     """Boosted power forecaster stopped after ``patience`` iterations without
     a lower validation loss; the kept model is refitted to the best
     iteration with the same seed.  Writes the training log and saves the
     kept model."""
     folder = run_dir(spark, "fit_with_early_stopping")
-    samples, fc = _boosted_power(spark, data_dir, "early_stopping_samples", max_iter=max_iter)
-    hist = spark.createDataFrame(fo.iteration_history(fc.models["label_0"], samples, "label_0",
-                                                      BOOSTED_LAST_ROWS), fo.HISTORY_SCHEMA)
+    samples, fc, hist, stop = _boosted_power(spark, data_dir, "early_stopping_samples", patience)
     _write_csv(hist.orderBy("epoch"), f"{folder}/training_log")
-    stop = early_stop(hist.withColumn("run_id", F.lit(0)), patience, carry=()).first()
     best = stop["best_epoch"]
-    kept = fo.fit_forecaster(samples, "active_power", ["label_0"], "boosted", fc.stats,
-                             last_rows=BOOSTED_LAST_ROWS, max_iter=best + 1)
+    kept = fo.fit_forecaster(samples, "active_power", ["label_0"], "boosted", fc.stats, max_iter=best + 1)
     fo.save_forecaster(spark, kept, f"{folder}/model")
     test = kept.transform(samples.filter(F.col("split") == "test"))
     e = F.col("label_0") - F.col("prediction_label_0")
@@ -193,7 +194,7 @@ def save_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_power_forecaster(spark, data_dir, model_path=None):
     path = model_path or store_folder(spark, data_dir, "power_forecaster")
-    if not table_exists(spark, f"{path}/model/settings"):
+    if not table_exists(spark, f"{path}/model/settings/_SUCCESS"):
         train_and_report(spark, data_dir, *POWER, path)
     return fo.load_forecaster(spark, f"{path}/model")
 
