@@ -73,16 +73,18 @@ def hypergeometric(marked: Column, total: Column, drawn: Column, chance: Column)
         x = mode - i
         return p * (x + 1) * (t - k - n + x + 1) / ((k - x) * (n - x))
 
-    def walk(start: Column, steps: Column, ratio, sign: int, goal: Column) -> Column:
+    def walk(start: Column, steps: Column, ratio, sign: int) -> Column:
         """Add up likelihoods; ``x`` stops where ``goal`` is reached."""
         return F.aggregate(steps, start, lambda s, i: F.struct(
             ratio(s["p"], i).alias("p"), (s["sum"] + ratio(s["p"], i)).alias("sum"),
-            F.when(s["sum"] < goal, mode + i * sign).otherwise(s["x"]).alias("x")))
+            F.when(s["sum"] < s["goal"], mode + i * sign).otherwise(s["x"]).alias("x"), s["goal"].alias("goal")))
 
     def both(goal: Column) -> Column:
-        first = walk(F.struct(F.lit(1.0).alias("p"), F.lit(1.0).alias("sum"), mode.alias("x")), up, rise, 1, goal)
-        again = F.struct(F.lit(1.0).alias("p"), first["sum"].alias("sum"), first["x"].alias("x"))
-        return walk(again, down, fall, -1, goal)
+        # ``goal`` and the first walk lie in the state, so that each is worked out once.
+        start = F.struct(F.lit(1.0).alias("p"), F.lit(1.0).alias("sum"), mode.alias("x"), goal.alias("goal"))
+        again = F.transform(F.array(walk(start, up, rise, 1)), lambda s: F.struct(
+            F.lit(1.0).alias("p"), s["sum"].alias("sum"), s["x"].alias("x"), s["goal"].alias("goal")))[0]
+        return walk(again, down, fall, -1)
 
     return F.when(t > 0, both(chance * both(F.lit(0.0))["sum"])["x"]).otherwise(0.0).cast("long")
 
