@@ -5,9 +5,10 @@ Two texts link when their sets of distinct word shingles overlap by at least
 
 1. One pass hashes each text into its shingle set.  Equal sets become one
    node.  A set is cut into hash ranges, more of them than two linked sets
-   can have differing shingles, so linked sets have an equal range in common.
-   The hash of each range is a key.
-2. Sets that share a key with another set are the leaves of signature trees;
+   can have differing shingles, so linked sets have equal ranges in common.
+   The hash of each range is a key.  A set that shares fewer of its keys with
+   others than it must share with a partner has none, and drops out.
+2. The sets that remain are the leaves of signature trees;
    a tree is named by the smallest shared key.  Nodes hold up to about
    ``NODE_SHINGLES`` shingles, with the range of their sizes and components.
 3. Links within nodes, then among one set per component and node, give first
@@ -39,6 +40,7 @@ LEAF_SETS = 16
 BITMAP_BITS = 1024
 _BAND_GROWTH = 1.5
 _SPARE_RANGES = 2
+_SPARE_SHARE = 0.2  # more spare ranges: more keys, but fewer sets that share enough of them by chance
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,16 +75,18 @@ def _bands(percent: int, up_to: int) -> tuple[np.ndarray, np.ndarray]:
     while first[-1] <= up_to:
         first.append(max(first[-1] + 1, int(first[-1] * growth)))
     most = np.array(first[1:] + [int(first[-1] * growth)]) - 1
-    return np.array(first), most * (100 - percent) // percent + 1 + _SPARE_RANGES
+    differ = most * (100 - percent) // percent
+    return np.array(first), differ + 1 + _SPARE_RANGES + (differ * _SPARE_SHARE).astype(np.int64)
 
 
-def range_keys(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the hash ranges of every set, and the set each belongs to.
+def range_keys(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the hash ranges of every set, the set each belongs to, and how
+    many of the set's keys in that size band a linked set must have too.
 
     A set takes part in its own size band and in that of its smallest possible
-    partner.  Equal ranges of a linked pair can all be empty only if either
-    set has more empty ranges than it can spare; such sets also get keys for
-    their empty ranges.
+    partner.  Every differing shingle spoils one range at most, so the others
+    are equal.  A set with so many empty ranges that this promises no equal
+    range with shingles also gets keys for its empty ranges.
     """
     sizes = np.diff(cuts)
     first, ranges = _bands(percent, int(sizes.max(initial=1)))
@@ -90,7 +94,8 @@ def range_keys(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np
     lower = np.searchsorted(first, np.maximum(1, -(-percent * sizes // 100)), "right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
     spread = ta.mix(shingles + np.uint64(1))
-    keys, owners = [], []
+    differ = sizes * (100 - percent) // percent
+    keys, owners, needs = [], [], []
     for band, use in ((own, sizes > 0), (lower, (sizes > 0) & (lower != own))):
         took = use[owner]
         if not took.any():
@@ -103,14 +108,16 @@ def range_keys(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np
         keys.append(ta.mix(np.add.reduceat(value, start) ^ ta.mix(tag)))
         owners.append(who[start])
         full = np.bincount(who[start], minlength=len(sizes))
-        spare = ranges[band] - sizes * (100 - percent) // percent
-        for i in np.flatnonzero(use & (ranges[band] - full >= spare)):
+        need = np.where(full > differ, full, ranges[band]) - differ
+        needs.append(need[who[start]])
+        for i in np.flatnonzero(use & (full <= differ)):
             empty = np.setdiff1d(np.arange(ranges[band[i]]), part[start][who[start] == i])
             keys.append(ta.mix((np.uint64(band[i]) << np.uint64(40)) + empty.astype(np.uint64)))
             owners.append(np.full(len(empty), i))
+            needs.append(np.full(len(empty), need[i]))
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(needs)
 
 
 def _set_ids(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -119,26 +126,41 @@ def _set_ids(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return ta.mix(total[cuts[1:]] - total[cuts[:-1]] + np.diff(cuts).astype(np.uint64)).view(np.int64)
 
 
-def _signatures(words: int, percent: int):
-    schema = pa.schema([("doc", pa.int64()), ("row", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()),
-                        ("keys", pa.list_(pa.int64()))])
-
+def _signatures(words: int):
     def run(batches):
         for batch in batches:
             done = 0
             for shingles, cuts in shingle_sets(batch["text"], words):
                 m = len(cuts) - 1
-                keys, owner = range_keys(shingles, cuts, percent)
-                order = np.argsort(owner, kind="stable")
-                bounds = np.searchsorted(owner[order], np.arange(m + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc"].slice(done, m), batch["row"].slice(done, m), pa.array(np.diff(cuts)),
-                    pa.array(_set_ids(shingles, cuts)),
-                    pa.ListArray.from_arrays(bounds, keys[order].view(np.int64))], schema=schema)
+                    pa.array(_set_ids(shingles, cuts))], names=["doc", "row", "n", "set_id"])
                 done += m
     return run
 
 
+def _range_keys(words: int, percent: int):
+    """Keys of every set; copies within a slice of texts give theirs once."""
+    def run(batches):
+        for batch in batches:
+            for shingles, cuts in shingle_sets(batch["text"], words):
+                ids = _set_ids(shingles, cuts)
+                keys, owner, need = range_keys(shingles, cuts, percent)
+                first = np.zeros(len(ids), bool)
+                first[np.unique(ids, return_index=True)[1]] = True
+                keep = first[owner]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(keys[keep].view(np.int64)), pa.array(ids[owner[keep]]), pa.array(need[keep])],
+                    names=["key", "set_id", "need"])
+    return run
+
+
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings of keys that at least two different sets have."""
+    keys = postings.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a != b").select("key")
+    return postings.join(keys, "key")
+
+
 def _full_sets(words: int):
     def run(batches):
         for batch in batches:
@@ -305,24 +327,23 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     folder = folder or run_dir(spark, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).withColumn(
         "row", F.xxhash64("doc", "text"))
-    signed = write_table(texts.mapInArrow(_signatures(words, percent),
-                                          "doc long, row long, n long, set_id long, keys array<long>"),
+    signed = write_table(texts.mapInArrow(_signatures(words), "doc long, row long, n long, set_id long"),
                          f"{folder}/signatures")
 
-    # Keys that at least two different sets have.
-    keyed = signed.select("set_id", F.explode("keys").alias("key")).repartition("key")  # one exchange serves both uses
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter(
-        "a != b").select("key")
-    postings = write_table(keyed.join(shared, "key").distinct(), f"{folder}/postings")
-    trees = postings.groupBy("set_id").agg(F.min("key").alias("tree"))
+    keyed = texts.select("text").mapInArrow(_range_keys(words, percent), "key long, set_id long, need long")
+    keyed = write_table(_shared(keyed.repartition("key")).distinct(), f"{folder}/keys")  # one exchange serves all
+    enough = keyed.groupBy("set_id", "need").count().filter("count >= need").select("set_id", "need")
+    postings = write_table(_shared(keyed.join(enough, ["set_id", "need"]).select("key", "set_id")), f"{folder}/postings")
 
-    # The shingles of those sets, from one text of each.
-    one = signed.filter("n > 0").join(trees, "set_id").groupBy("set_id", "tree").agg(F.min("row").alias("row"))
+    # The shingles of the sets that remain, from one text of each.
+    trees = postings.groupBy("set_id").agg(F.min("key").alias("tree"))
+    one = write_table(signed.filter("n > 0").join(trees, "set_id").groupBy("set_id", "tree").agg(F.min("row").alias("row")),
+                      f"{folder}/trees")
+    trees = one.select("set_id", "tree")
     sets = write_table(
         texts.join(one.select("set_id", "row"), "row").select("set_id", "text")
         .mapInArrow(_full_sets(words), "set_id long, n long, shingles binary").dropDuplicates(["set_id"]),
         f"{folder}/sets")
-    trees = write_table(one.select("set_id", "tree"), f"{folder}/trees")
 
     start = trees.withColumn("component", F.col("set_id"))
     first = write_table(_nodes(start, sets).select("members").mapInArrow(_link_within(percent), "u long, v long"),
