@@ -80,11 +80,13 @@ def _bands(percent: int, up_to: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def range_keys(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the hash ranges of every set, the set each belongs to, and how
-    many of the set's keys in that size band a linked set must have too.
+    """Keys of the hash ranges of every set, the set each belongs to, and for
+    even and odd size bands how many of a set's keys there a linked set must
+    have too.
 
     A set takes part in its own size band and in that of its smallest possible
-    partner.  Every differing shingle spoils one range at most, so the others
+    partner, which is the same or the one before; the lowest bit of a key tells
+    an odd band.  Every differing shingle spoils one range at most, so the others
     are equal.  A set with so many empty ranges that this promises no equal
     range with shingles also gets keys for its empty ranges.
     """
@@ -95,7 +97,7 @@ def range_keys(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np
     owner = np.repeat(np.arange(len(sizes)), sizes)
     spread = ta.mix(shingles + np.uint64(1))
     differ = sizes * (100 - percent) // percent
-    keys, owners, needs = [], [], []
+    keys, owners, needs = [], [], np.zeros((2, len(sizes)), np.int64)
     for band, use in ((own, sizes > 0), (lower, (sizes > 0) & (lower != own))):
         took = use[owner]
         if not took.any():
@@ -105,19 +107,18 @@ def range_keys(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np
         part = ((shingles[took] >> np.uint64(32)) * ranges[label].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         start = np.flatnonzero(np.r_[True, (who[1:] != who[:-1]) | (part[1:] != part[:-1])])
         tag = (label[start].astype(np.uint64) << np.uint64(40)) + part[start].astype(np.uint64)
-        keys.append(ta.mix(np.add.reduceat(value, start) ^ ta.mix(tag)))
+        odd = (band & 1).astype(np.uint64)
+        keys.append(ta.mix(np.add.reduceat(value, start) ^ ta.mix(tag)) & ~np.uint64(1) | odd[who[start]])
         owners.append(who[start])
         full = np.bincount(who[start], minlength=len(sizes))
-        need = np.where(full > differ, full, ranges[band]) - differ
-        needs.append(need[who[start]])
+        needs[band[use] & 1, np.flatnonzero(use)] = (np.where(full > differ, full, ranges[band]) - differ)[use]
         for i in np.flatnonzero(use & (full <= differ)):
             empty = np.setdiff1d(np.arange(ranges[band[i]]), part[start][who[start] == i])
-            keys.append(ta.mix((np.uint64(band[i]) << np.uint64(40)) + empty.astype(np.uint64)))
+            keys.append(ta.mix((np.uint64(band[i]) << np.uint64(40)) + empty.astype(np.uint64)) & ~np.uint64(1) | odd[i])
             owners.append(np.full(len(empty), i))
-            needs.append(np.full(len(empty), need[i]))
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(needs)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), needs
+    return np.concatenate(keys), np.concatenate(owners), needs
 
 
 def _set_ids(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -126,7 +127,7 @@ def _set_ids(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return ta.mix(total[cuts[1:]] - total[cuts[:-1]] + np.diff(cuts).astype(np.uint64)).view(np.int64)
 
 
-def _signatures(words: int):
+def _signatures(words: int, percent: int):
     def run(batches):
         for batch in batches:
             done = 0
@@ -134,7 +135,8 @@ def _signatures(words: int):
                 m = len(cuts) - 1
                 yield pa.RecordBatch.from_arrays([
                     batch["doc"].slice(done, m), batch["row"].slice(done, m), pa.array(np.diff(cuts)),
-                    pa.array(_set_ids(shingles, cuts))], names=["doc", "row", "n", "set_id"])
+                    pa.array(_set_ids(shingles, cuts)), *map(pa.array, range_keys(shingles, cuts, percent)[2])],
+                    names=["doc", "row", "n", "set_id", "need_even", "need_odd"])
                 done += m
     return run
 
@@ -145,13 +147,12 @@ def _range_keys(words: int, percent: int):
         for batch in batches:
             for shingles, cuts in shingle_sets(batch["text"], words):
                 ids = _set_ids(shingles, cuts)
-                keys, owner, need = range_keys(shingles, cuts, percent)
+                keys, owner, _ = range_keys(shingles, cuts, percent)
                 first = np.zeros(len(ids), bool)
                 first[np.unique(ids, return_index=True)[1]] = True
                 keep = first[owner]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[keep].view(np.int64)), pa.array(ids[owner[keep]]), pa.array(need[keep])],
-                    names=["key", "set_id", "need"])
+                    pa.array(keys[keep].view(np.int64)), pa.array(ids[owner[keep]])], names=["key", "set_id"])
     return run
 
 
@@ -327,18 +328,22 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     folder = folder or run_dir(spark, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).withColumn(
         "row", F.xxhash64("doc", "text"))
-    signed = write_table(texts.mapInArrow(_signatures(words), "doc long, row long, n long, set_id long"),
-                         f"{folder}/signatures")
+    signed = write_table(
+        texts.mapInArrow(_signatures(words, percent),
+                         "doc long, row long, n long, set_id long, need_even long, need_odd long"), f"{folder}/signatures")
+    one = signed.filter("n > 0").groupBy("set_id").agg(*[F.min(c).alias(c) for c in ("row", "need_even", "need_odd")])
 
-    keyed = texts.select("text").mapInArrow(_range_keys(words, percent), "key long, set_id long, need long")
+    keyed = texts.select("text").mapInArrow(_range_keys(words, percent), "key long, set_id long")
     keyed = write_table(_shared(keyed.repartition("key")).distinct(), f"{folder}/keys")  # one exchange serves all
-    enough = keyed.groupBy("set_id", "need").count().filter("count >= need").select("set_id", "need")
-    postings = write_table(_shared(keyed.join(enough, ["set_id", "need"]).select("key", "set_id")), f"{folder}/postings")
+    odd = F.col("key").bitwiseAND(1).alias("odd")
+    enough = keyed.groupBy("set_id", odd).count().join(one, "set_id").filter(
+        F.col("count") >= F.when(F.col("odd") == 1, F.col("need_odd")).otherwise(F.col("need_even"))).select("set_id", "odd")
+    postings = write_table(_shared(keyed.select("key", "set_id", odd).join(enough, ["set_id", "odd"]).select("key", "set_id")),
+                           f"{folder}/postings")
 
     # The shingles of the sets that remain, from one text of each.
     trees = postings.groupBy("set_id").agg(F.min("key").alias("tree"))
-    one = write_table(signed.filter("n > 0").join(trees, "set_id").groupBy("set_id", "tree").agg(F.min("row").alias("row")),
-                      f"{folder}/trees")
+    one = write_table(one.join(trees, "set_id").select("set_id", "tree", "row"), f"{folder}/trees")
     trees = one.select("set_id", "tree")
     sets = write_table(
         texts.join(one.select("set_id", "row"), "row").select("set_id", "text")
