@@ -16,8 +16,10 @@ from heliotrope.session import run_dir, write_table
 
 
 def readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with text in one of the languages of the labelled ones."""
-    return string_kernel.keep_readable(docs, string_kernel.learn_languages(docs))
+    """Documents with text in one of the languages of the labelled ones; without labels, all with letters."""
+    labelled, held_out = docs.filter("lang is not null"), string_kernel.held_out(F.col("text"))
+    model = string_kernel.learn_languages(labelled.filter(~held_out))
+    return string_kernel.keep_readable(docs, model, string_kernel.least_scores(labelled.filter(held_out), model))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

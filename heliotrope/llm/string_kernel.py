@@ -29,6 +29,7 @@ BLOCK_TEXTS = 128
 TRAIN_TEXTS = 4000
 LANDMARKS = 400
 RIDGE = 1e-3
+LOSE = 0.002
 UNDETERMINED = "und"
 _STEP = np.uint32(0x01000193)
 _SPREAD = np.uint32(0x9E3779B1)
@@ -135,11 +136,15 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str =
     return fit_kernel(grams, [r.lang for r in sample], **fit)
 
 
+def _has_letters(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts.fill_null(""), r"\p{L}")
+
+
 def _predict(model: LanguageModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].fill_null("")
-            readable = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+            readable = _has_letters(texts).to_numpy(zero_copy_only=False)
             best, score = np.zeros(len(texts), int), np.zeros(len(texts))
             if model:
                 scores = np.concatenate([model.scores(block) for block in presence(texts)] or [np.zeros((0, 1))])
@@ -166,21 +171,43 @@ def identify_languages(texts: DataFrame, model: LanguageModel | None, id_col: st
         _predict(model), f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def held_out(doc_id: Column) -> Column:
-    """True for the fifth of the documents that is never learned from, null for a null id."""
-    return F.crc32(doc_id.cast("string")) % 5 == 0
+def held_out(key: Column) -> Column:
+    """True for the fifth of the keys, such as ids or texts, that is never learned from, null for a null key."""
+    return F.crc32(key.cast("string")) % 5 == 0
+
+
+def least_scores(labelled: DataFrame, model: LanguageModel | None, lose: float = LOSE, text_col: str = "text") -> dict[str, float]:
+    """For each language found in ``labelled``, the score that all but a share ``lose`` of its texts reach.
+
+    The texts must not be among those that ``model`` learned from, whose scores are higher.
+    Too few texts to show such a share say little about the others, so half of their lowest score is enough.
+    """
+    if model is None:
+        return {}
+    found = identify_languages(labelled.select(F.lit(0).alias("id"), F.col(text_col).alias("text")), model, "id")
+    rows = found.filter(F.col("lang_pred") != UNDETERMINED).groupBy("lang_pred").agg(
+        F.count("*").alias("n"), F.min("score").alias("low"), F.percentile_approx("score", lose, 10_000).alias("least")).collect()
+    return {r["lang_pred"]: r["least"] if r["n"] * lose >= 1 else r["low"] / 2 for r in rows}
 
 
-def keep_readable(texts: DataFrame, model: LanguageModel | None, min_score: float = 0.0, text_col: str = "text") -> DataFrame:
-    """Rows of ``texts`` in a language the model knows, with at least ``min_score``; columns stay."""
+def keep_readable(texts: DataFrame, model: LanguageModel | None, least: dict[str, float] | None = None,
+                  text_col: str = "text") -> DataFrame:
+    """Rows of ``texts`` in a language the model knows, by the ``least`` score of each; columns stay.
+
+    A language without a least score takes every text with letters, as does a missing model.
+    """
     schema = texts.schema
 
     def run(batches):
         for batch in batches:
             text = batch.column(batch.schema.get_field_index(text_col))
+            if model is None:
+                yield batch.filter(_has_letters(text))
+                continue
             only = pa.RecordBatch.from_arrays([text], names=["text"])
             for said in _predict(model)([only]):
+                need = pa.array([(least or {}).get(lang, 0.0) for lang in said["lang_pred"].to_pylist()], pa.float64())
                 yield batch.filter(pc.and_(pc.not_equal(said["lang_pred"], UNDETERMINED),
-                                           pc.greater_equal(said["score"], min_score)))
+                                           pc.greater_equal(said["score"], need)))
 
     return texts.mapInArrow(run, schema)

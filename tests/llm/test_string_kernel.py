@@ -45,3 +45,21 @@ def test_no_labels(spark):
     assert model is None and sk.identify_languages(empty, None).count() == 0
     one = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     assert sk.identify_languages(one, None).first()[1:] == ("und", 0.0)
+
+
+def test_keeps_only_learned_languages(spark):
+    docs = spark.createDataFrame(made_up(1500, 3), "doc_id long, text string, lang string")
+    known, held_out = docs.filter("lang != 'cc'"), sk.held_out(F.col("text"))
+    model = sk.learn_languages(known.filter(~held_out), train_texts=300, landmarks=60)
+    kept = sk.keep_readable(docs, model, sk.least_scores(known.filter(held_out), model))
+    share = {r.lang: r.n / r.of for r in docs.groupBy("lang").agg(F.count("*").alias("of")).join(
+        kept.groupBy("lang").agg(F.count("*").alias("n")), "lang", "left").fillna(0).collect()}
+    assert share["aa"] > 0.98 and share["bb"] > 0.98 and share["cc"] < 0.1
+    # Made-up noise with a single letter.
+    noise = spark.createDataFrame([(1, "%% 12 #3 a 99 !! 4" * 3)], "doc_id long, text string")
+    assert sk.keep_readable(noise, model, sk.least_scores(known.filter(held_out), model)).count() == 0
+
+
+def test_without_a_model_all_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "text"), (2, "12 !?"), (3, None), (4, "é")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in sk.keep_readable(docs, None).collect()) == [1, 4]
