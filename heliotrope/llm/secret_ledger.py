@@ -19,12 +19,20 @@ from pyspark.sql import functions as F
 from heliotrope.session import run_dir
 from heliotrope.sources.store import table_exists
 
+# From the BEGIN line to its END line.  If that is missing, over the lines of base64 that follow: long runs
+# whatever stands between them, shorter ones if they are a whole line, whose break may be written as \n.
+_KEY_BLOCK = r"""-----BEGIN\x20((?:[A-Z]+\x20)*)PRIVATE\x20KEY-----(?:
+    (?:[^-]++|-(?!----(?:BEGIN|END)\x20))*+-----END\x20\1PRIVATE\x20KEY-----
+    |(?:(?:\s|\\[nr])*(?:Proc-Type|DEK-Info):(?:(?!\\[nr])[^\n])*+)*+
+     (?:(?:\\[nr]|[^A-Za-z0-9+/]){0,16}+[A-Za-z0-9+/]{40,}+={0,2}
+       |(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+[A-Za-z0-9+/]++={0,2}+(?=[\x20\t\r]*+(?:\n|\Z)|\\[nr]|["']))*+)"""
+
 # Rule: version, pattern, group that holds the secret, its least length.
 RULES = {
     "assign": (1, r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (1, r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (1, r"[0-9a-f]{24,}", 0, 24),
-    "key_block": (1, r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1),
+    "key_block": (2, f"(?x:{_KEY_BLOCK})", 0, 1),
     "web_token": (1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
 }
 ANY_CASE = {"assign"}

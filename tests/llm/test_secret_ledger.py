@@ -1,9 +1,11 @@
 import hashlib
+import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
-from heliotrope.llm.secret_ledger import RULES, redact, scan_secrets, update_ledger
+from heliotrope.llm.secret_ledger import RULES, compiled, find_secrets, redact, scan_secrets, update_ledger
 
 # The keys, passwords and tokens below are made up for the tests.
 HEX = "0123456789abcdef01234567"
@@ -55,6 +57,34 @@ def test_redact(spark):
     assert {r.doc_id: r.text for r in out.collect()} == {1: "é [secret]! é", 2: "clean", 3: None, 4: "[secret]"}
 
 
+def test_redact_leaves_no_key_body(spark):
+    r = random.Random(7)
+    # Made-up key bodies: random base64, never a real key.
+    body = ["".join(r.choices(string.ascii_letters + string.digits + "+/", k=k)) for k in (64, 64, 64, 21)]
+    lines = "\n".join(body) + "=="
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    cases = {
+        f"a\n{begin}\n{lines}\n{end}\nb": "a\n[secret]\nb",
+        f"a {begin}\n{header}{lines}\n{end} b {begin}\n{lines}\n{end}": "a [secret] b [secret]",
+        f"{begin}\n{lines}\n\nPlain words follow.": "[secret]\n\nPlain words follow.",
+        f"{begin}\n{header}{lines}\nPlain words.": "[secret]\nPlain words.",
+        f"{begin}\r\n" + lines.replace("\n", "\r\n") + "\r\nPlain words.": "[secret]\r\nPlain words.",
+        f'k = "{begin}\\n' + lines.replace("\n", "\\n") + '" # b': 'k = "[secret]" # b',
+        f"{begin}\n{lines}\nPlain words. {begin}\n{lines}\n{end} b": "[secret]\nPlain words. [secret] b",
+        f"{begin}\n{lines}\n-----END PRIVATE KEY----- b": "[secret]\n-----END PRIVATE KEY----- b",
+        f"The line {begin} opens a key.": "The line [secret] opens a key.",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    out = scan_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secret_spans")))
+    assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate(cases.values()))
+
+
+def test_many_open_key_blocks_take_linear_time():
+    text = "-----BEGIN PRIVATE KEY-----\n- a - " * 50_000
+    assert len(find_secrets(text, compiled(RULES))) == 50_000
+
+
 def test_empty_table(spark):
     assert scan_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
