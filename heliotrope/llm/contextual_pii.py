@@ -2,10 +2,12 @@
 
 Emails, IP addresses, card and phone numbers are found by their format.  They
 are the seeds of a bootstrap: the labels that stand before them ("contact:",
-"member id =") become lexical patterns.  Patterns and the identifiers that
-follow them form a graph, scored in turns: a pattern is as good as the mean of
-its instances, an instance as good as its best evidence.  Identifiers of
-no known format that follow a pattern of high confidence are reported too.
+"member id =") and the words around them ("write to _", "_ is my number")
+become lexical patterns.  Patterns and the identifiers they stand with form a
+graph, scored in turns: a pattern is as good as the mean of its instances, an
+instance as good as its evidence.  An identifier learned with high confidence
+is a seed in the next turn, so it can bring in new patterns.  Identifiers of no
+known format that stand with a pattern of high confidence are reported too.
 """
 
 from __future__ import annotations
@@ -33,7 +35,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBERED = re.compile(r"(?<![0-9A-Za-z_-])[A-Za-z_-]*+[0-9][0-9A-Za-z_-]{4,}+")
 _LABEL = re.compile(r"(?:[^\W\d_]+[ .]{1,2}){0,2}[^\W\d_]+\.? ?[:=#] ?[\"']?\Z")
+_WORD = r"[^\W\d_]+(?:['’][^\W\d_]+)?"
+_WORDS_BEFORE = re.compile(rf"(?:{_WORD},? ){{1,3}}[\"'(<]?\Z")
+_WORDS_AFTER = re.compile(rf"[\"')>]?(?:,? {_WORD}){{1,3}}")
 _LABEL_CHARS = 64
+_PLACE = "_"  # where the identifier stands in a pattern of words; labels have none
 
 
 def _luhn(digits: str) -> bool:
@@ -79,6 +85,19 @@ def labels_before(text: str, start: int) -> list[str]:
     return [" ".join(words[i:]) + label[-1] for i in range(len(words))]
 
 
+def words_around(text: str, start: int, end: int) -> list[str]:
+    """Two and three words before an identifier, as many after it, and one on each side, in lower case."""
+    before = _WORDS_BEFORE.search(text[max(0, start - _LABEL_CHARS):start])
+    after = _WORDS_AFTER.match(text[end:end + _LABEL_CHARS])
+    left = re.findall(_WORD, before[0].lower()) if before else []
+    right = re.findall(_WORD, after[0].lower()) if after else []
+    found = [[*left[-n:], _PLACE] for n in (2, 3) if len(left) >= n]
+    found += [[_PLACE, *right[:n]] for n in (2, 3) if len(right) >= n]
+    if left and right:
+        found.append([left[-1], _PLACE, right[0]])
+    return [" ".join(words) for words in found]
+
+
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
     labelled = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("seed", pa.bool_()),
@@ -98,7 +117,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if i == len(taken) or taken[i][0] >= m.end():
                     near.append((m.start(), m.end(), False))
             mentions.append([{"start": a, "end": b, "seed": seed, "pattern": label, "instance": text[a:b].lower()}
-                             for a, b, seed in near for label in labels_before(text, a)])
+                             for a, b, seed in near for label in labels_before(text, a) + words_around(text, a, b)])
         yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], pa.array(formats, spans), pa.array(mentions, labelled)],
                                          names=["row", "id", "spans", "mentions"])
 
@@ -108,18 +127,28 @@ def score_patterns(mentions: DataFrame, folder: str, turns: int = TURNS, min_see
     """(pattern, confidence) of the patterns to trust.
 
     ``mentions`` has pattern, instance and seed (true for a known format).
+    An instance is sure if it has a known format, or stands with a pattern of
+    whose instances a share of ``min_confidence`` was sure already.  Words around
+    an identifier say less than a label, so for them only sure instances count.
     """
     edges = write_table(mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), f"{folder}/edges")
-    scores = edges.groupBy("instance").agg(F.max("seed").cast("double").alias("score"))
+    given = edges.groupBy("instance").agg(F.max("seed").alias("given"))
+    scores = given.select("instance", F.col("given").cast("double").alias("score"), F.col("given").alias("sure"))
+    of_words = F.contains("pattern", F.lit(_PLACE))
     for turn in range(turns):
         patterns = edges.join(scores, "instance").groupBy("pattern").agg(
-            F.avg("score").alias("confidence"), F.count_if("seed").alias("seeds")).filter(F.col("seeds") >= min_seeds)
-        patterns = write_table(patterns, f"{folder}/patterns-{turn}")
+            F.avg("score").alias("score"), F.avg(F.col("sure").cast("double")).alias("share"),
+            F.count_if("sure").alias("seeds")).filter(F.col("seeds") >= min_seeds)
+        patterns = write_table(patterns.select(
+            "pattern", "share", F.when(of_words, F.col("share")).otherwise(F.col("score")).alias("confidence")),
+            f"{folder}/patterns-{turn}")
         # Several patterns of one instance support each other, none alone exceeds its own confidence.
-        learned = edges.join(patterns, "pattern").groupBy("instance").agg(
-            (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))).alias("support"))
-        scores = edges.groupBy("instance").agg(F.max("seed").cast("double").alias("given")).join(
-            learned, "instance", "left").select("instance", F.greatest("given", F.coalesce("support", F.lit(0.0))).alias("score"))
+        learned = edges.join(patterns.filter(~of_words | (F.col("share") >= min_confidence)), "pattern").groupBy("instance").agg(
+            (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))).alias("support"),
+            F.max(F.col("share") >= min_confidence).alias("learned"))
+        scores = given.join(learned, "instance", "left").select(
+            "instance", F.greatest(F.col("given").cast("double"), F.coalesce("support", F.lit(0.0))).alias("score"),
+            (F.col("given") | F.coalesce("learned", F.lit(False))).alias("sure"))
     return patterns.filter(F.col("confidence") >= min_confidence).select("pattern", "confidence")
 
 

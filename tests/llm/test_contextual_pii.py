@@ -42,6 +42,18 @@ def test_learns_identifiers_from_labels(spark):
     assert (3, [(13, "email", 31)]) in out
 
 
+def test_learns_from_words_around_and_from_what_it_learned(spark):
+    # Made-up people and badges.  Known formats teach "write to _"; the badges found there teach "wears badge _".
+    texts = [f"Please write to user{i}@mail.example" for i in range(16)]
+    texts += [f"Please write to QX-{i}0045" for i in range(4)] + [f"He wears badge QX-{i}0045" for i in range(4)]
+    texts += ["She wears badge KV-77120", "user3@mail.example is my address", "Lot KV-99999 is my favourite"]
+    # Words that stand with identifiers and as often with other numbers teach nothing.
+    texts += [f"Results for the user{i}@mail.example" for i in range(5)] + [f"Results for the run-{i}2345" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r.doc_id][s.start:s.end] for r in find_personal_data(docs).collect() for s in r.pii_spans if s.kind == "context"}
+    assert found == {f"QX-{i}0045" for i in range(4)} | {"KV-77120"}
+
+
 def test_long_runs_and_empty_table(spark):
     assert find_formats("1" * 200_000 + "a" * 200_000 + "@") == []
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
