@@ -88,7 +88,8 @@ def range_keys(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np
     partner, which is the same or the one before; the lowest bit of a key tells
     an odd band.  Every differing shingle spoils one range at most, so the others
     are equal.  A set with so many empty ranges that this promises no equal
-    range with shingles also gets keys for its empty ranges.
+    range with shingles also gets keys for its empty ranges.  A partner with more
+    full ranges has none of those, so one key in common is all such a set must have.
     """
     sizes = np.diff(cuts)
     first, ranges = _bands(percent, int(sizes.max(initial=1)))
@@ -111,7 +112,7 @@ def range_keys(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np
         keys.append(ta.mix(np.add.reduceat(value, start) ^ ta.mix(tag)) & ~np.uint64(1) | odd[who[start]])
         owners.append(who[start])
         full = np.bincount(who[start], minlength=len(sizes))
-        needs[band[use] & 1, np.flatnonzero(use)] = (np.where(full > differ, full, ranges[band]) - differ)[use]
+        needs[band[use] & 1, np.flatnonzero(use)] = np.maximum(full - differ, 1)[use]
         for i in np.flatnonzero(use & (full <= differ)):
             empty = np.setdiff1d(np.arange(ranges[band[i]]), part[start][who[start] == i])
             keys.append(ta.mix((np.uint64(band[i]) << np.uint64(40)) + empty.astype(np.uint64)) & ~np.uint64(1) | odd[i])

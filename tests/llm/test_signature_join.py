@@ -82,3 +82,11 @@ def test_one_row_of_each_component_stays(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_components(docs).count() == 0
+
+
+def test_short_pair_alone_with_one_common_key(spark):
+    words = [f"w66x{i}" for i in range(5)]  # the hashes of the shorter text leave most ranges empty
+    rows = [(1, " ".join(words[:4])), (2, " ".join(words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = jaccard_components(docs, words=1, percent=80).collect()
+    assert sorted(map(tuple, out)) == brute_force(rows, 1, 80) == [(1, 4, 1), (2, 5, 1)]
