@@ -115,21 +115,20 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str =
                     train_texts: int = TRAIN_TEXTS, **fit) -> LanguageModel | None:
     """Fit on about ``train_texts`` labelled texts, drawn evenly over languages.
 
-    Which texts are drawn depends only on their content.  The driver gets
+    Which texts are drawn depends only on their content, and copies count once.  The driver gets
     their n-gram presence (4 KB each), never texts.  None without any text.
     """
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).withColumn("pick", F.xxhash64("text", "lang"))
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "pick").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.lit(0.0)
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, train_texts / len(counts) / count)).otherwise(share)
-    pick = F.xxhash64("text", "lang")
-    drawn = rows.withColumn("pick", pick).filter(F.pmod("pick", F.lit(1 << 30)) < share * (1 << 30))
-    sample = drawn.mapInArrow(_packed, "pick long, lang string, grams binary").orderBy("pick", "lang").limit(
-        2 * train_texts).collect()
+    drawn = rows.filter(F.pmod("pick", F.lit(1 << 30)) < share * (1 << 30))
+    sample = drawn.mapInArrow(_packed, "pick long, lang string, grams binary").dropDuplicates(["pick", "lang"]).orderBy(
+        "pick", "lang").limit(2 * train_texts).collect()
     if not sample:
         return None
     grams = np.frombuffer(b"".join(r.grams for r in sample), np.uint8).reshape(len(sample), BINS // 8)

@@ -60,6 +60,15 @@ def test_keeps_only_learned_languages(spark):
     assert sk.keep_readable(noise, model, sk.least_scores(known.filter(held_out), model)).count() == 0
 
 
+def test_copies_of_a_text_do_not_crowd_out_a_language(spark):
+    pick = F.xxhash64("text", F.lit("aa"))
+    texts = spark.range(50_000).select(F.concat(F.lit("kato miru "), F.col("id")).alias("text")).withColumn("pick", pick)
+    copied = texts.filter(F.pmod("pick", F.lit(1 << 30)) < (1 << 30) // 200).orderBy("pick").first().text  # drawn, and first
+    rows = [(copied, "aa")] * 3000 + [(f"schung {i}", "bb") for i in range(30)]
+    model = sk.learn_languages(spark.createDataFrame(rows, "text string, lang string"), train_texts=60)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_without_a_model_all_texts_with_letters_stay(spark):
     docs = spark.createDataFrame([(1, "text"), (2, "12 !?"), (3, None), (4, "é")], "doc_id long, text string")
     assert sorted(r.doc_id for r in sk.keep_readable(docs, None).collect()) == [1, 4]
