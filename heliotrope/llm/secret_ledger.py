@@ -104,12 +104,14 @@ def scan_secrets(texts: DataFrame, ledger: str | None = None, text_col: str = "t
     """
     ledger = ledger or run_dir(texts.sparkSession, "secret-ledger")
     current = F.array(*[F.lit(rule) for rule in compiled(rules)])
-    known = update_ledger(texts, ledger, text_col, rules).filter(F.arrays_overlap("rules", current))
-    names = F.array(*[F.lit(name) for name in rules])
+    # A scan applies one version of a rule, so its row tells the version behind each span.
+    names = F.transform(F.array_intersect("rules", current), lambda rule: F.substring_index(rule, "@", 1))
+    known = update_ledger(texts, ledger, text_col, rules).select(
+        "blob", F.filter("spans", lambda s: F.array_contains(names, s["kind"])).alias("spans"))
     found = known.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("secret_spans"))
     found = found.filter(F.size("secret_spans") > 0).select(
         F.col("blob").alias("_blob"),
-        F.array_sort(F.filter("secret_spans", lambda s: F.array_contains(names, s["kind"]))).alias("secret_spans"))
+        F.array_sort("secret_spans").alias("secret_spans"))
     return texts.drop("secret_spans").withColumn("_blob", _blob(F.col(text_col))).join(found, "_blob", "left").withColumn(
         "secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))).drop("_blob")
 

@@ -51,6 +51,15 @@ def test_spans_and_ledger(spark, tmp_path):
     assert later.filter(F.array_contains("rules", "access@2")).select(F.max(F.size("rules"))).first()[0] == 1
 
 
+def test_findings_of_an_old_rule_version_are_gone(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "AKIA" + "A1" * 8 + " token=abcdef")], "doc_id long, text string")
+    ledger = str(tmp_path / "ledger")
+    assert spans(scan_secrets(docs, ledger).collect()) == {1: [(0, "access", 20), (21, "assign", 33)]}
+    narrow = {**RULES, "access": (2, "AKIA[A-Z]+", 0, 20)}
+    assert spans(scan_secrets(docs, ledger, rules=narrow).collect()) == {1: [(21, "assign", 33)]}
+    assert spans(scan_secrets(docs, ledger).collect()) == {1: [(0, "access", 20), (21, "assign", 33)]}
+
+
 def test_redact(spark):
     docs = spark.createDataFrame([(1, "é token=abcdef! é"), (2, "clean"), (3, None), (4, f"token={HEX}")], "doc_id long, text string")
     out = scan_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secret_spans")))
