@@ -41,9 +41,10 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian 32-bit numbers."""
+    """Token ids of every document, as little-endian 32-bit numbers, and a hash of the text they decode to."""
     ranks = word_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return word_bpe.encode_texts(docs, ranks).withColumn("n_tokens", F.floor(F.length("token_ids") / 4))
+    return word_bpe.decode_ids(word_bpe.encode_texts(docs, ranks), ranks).withColumns({
+        "n_tokens": F.floor(F.length("token_ids") / 4), "decoded_sha256": F.sha2("decoded", 256)}).drop("decoded")
 
 
 STAGES = [

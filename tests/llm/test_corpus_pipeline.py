@@ -1,3 +1,5 @@
+import base64
+import hashlib
 import random
 
 import corpus_pipeline
@@ -15,3 +17,14 @@ def test_readable_drops_unknown_languages_and_needs_no_labels(spark):
     assert kept.filter("lang is null").count() < 0.1 * docs.filter("lang is null").count()
     unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
     assert corpus_pipeline.readable(spark, unlabelled, "").count() == 600
+
+
+def test_encoded_ids_decode_to_the_text(spark, tmp_path, monkeypatch):
+    lines = [base64.b64encode(bytes([i])) + b" %d\n" % i for i in range(256)]
+    (tmp_path / "byte_bpe_50k.tiktoken").write_bytes(b"".join(lines))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs = spark.createDataFrame([(1, "añb c"), (2, "")], "doc_id long, text string")
+    out = {r.doc_id: r for r in corpus_pipeline.encoded(spark, docs, "").collect()}
+    assert out[1].n_tokens == 6
+    assert {i: r.decoded_sha256 for i, r in out.items()} == {
+        i: hashlib.sha256(text.encode()).hexdigest() for i, text in ((1, "añb c"), (2, ""))}
