@@ -30,6 +30,7 @@ TRAIN_TEXTS = 4000
 LANDMARKS = 400
 RIDGE = 1e-3
 LOSE = 0.002
+FEW_TEXTS = 50
 UNDETERMINED = "und"
 _STEP = np.uint32(0x01000193)
 _SPREAD = np.uint32(0x9E3779B1)
@@ -179,14 +180,14 @@ def least_scores(labelled: DataFrame, model: LanguageModel | None, lose: float =
     """For each language found in ``labelled``, the score that all but a share ``lose`` of its texts reach.
 
     The texts must not be among those that ``model`` learned from, whose scores are higher.
-    Too few texts to show such a share say little about the others, so half of their lowest score is enough.
+    Fewer than ``FEW_TEXTS`` say little about the others, so half of their lowest score is enough.
     """
     if model is None:
         return {}
     found = identify_languages(labelled.select(F.lit(0).alias("id"), F.col(text_col).alias("text")), model, "id")
     rows = found.filter(F.col("lang_pred") != UNDETERMINED).groupBy("lang_pred").agg(
         F.count("*").alias("n"), F.min("score").alias("low"), F.percentile_approx("score", lose, 10_000).alias("least")).collect()
-    return {r["lang_pred"]: r["least"] if r["n"] * lose >= 1 else r["low"] / 2 for r in rows}
+    return {r["lang_pred"]: r["least"] if r["n"] >= FEW_TEXTS else r["low"] / 2 for r in rows}
 
 
 def keep_readable(texts: DataFrame, model: LanguageModel | None, least: dict[str, float] | None = None,
