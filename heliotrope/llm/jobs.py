@@ -8,12 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotrope.llm import contextual_pii, max_score, quality_ratio, secret_ledger, signature_join, source_mix
-from heliotrope.llm import string_kernel, token_transducer, word_bpe
+from heliotrope.llm import contextual_pii, contour_whitening, curve_shards, max_score, merkle_manifest, quality_ratio
+from heliotrope.llm import secret_ledger, signature_join, source_mix, string_kernel, token_transducer, word_bpe
 from heliotrope.llm.span_text import count_of, joined
+from heliotrope.session import run_dir, write_table
 from heliotrope.sources.tables import read_table
 
 MAX_TOKENS = 2048
+SHARDS = 8
+COMPONENTS = 32
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -91,3 +94,44 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), max_score.whole_components(F.col("embedding")).alias("vector"))
     return max_score.search_vectors(vectors.filter("id % 50 = 0"), vectors, 5).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document and its place there, by language, source and size; shards hold equally many rows."""
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    sized = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    sized = write_table(sized, f"{run_dir(spark, 'document-sizes')}/rows")
+    return curve_shards.shard_rows(sized, ["lang", "source", "size"], SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading components of every embedding, whitened, with its distance from the mean and the quality of the fit."""
+    entries = F.transform("embedding", lambda c: F.when(
+        ~F.isnan(c) & (F.abs(c) < float("inf")), F.floor(c.cast("double") * 64) + 1_000_000).cast("long"))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", entries.alias("x"))
+    white, fit = contour_whitening.whiten(vectors, "x", COMPONENTS)
+    # Squares add up exactly in 38 digits.
+    distance = F.aggregate(F.zip_with("x", F.lit(fit["sums"]).cast("array<decimal(19,0)>"), lambda x, s: fit["n"] * x - s),
+                           F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)")).cast("long")
+    shares = F.lit([float(e) / fit["trace"] for e in fit["eigenvalues"]]).cast("array<double>")
+    return white.select("vec_id", distance.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fit["n"]).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(fit["identity_error"]).alias("identity_error"))
+
+
+def manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked after a seventh of them was tampered with."""
+    documents = read_table(spark, data_dir, "documents")
+    rest = [F.col(c) for c in ("doc_id", "source", "lang")]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0,
+                      merkle_manifest.row_digest(*rest, F.col("n_chars") + 1, F.col("text")))
+    leaves = documents.select("doc_id", "lang", merkle_manifest.row_digest(*rest, F.col("n_chars"), F.col("text")).alias("leaf"),
+                              tampered.alias("tampered"))
+    proven = merkle_manifest.manifest(leaves, "leaf", ["doc_id"], "lang")
+    beside = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+        merkle_manifest.fold(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
