@@ -56,12 +56,15 @@ def curve_index(cells: list[Column], bits: int = CELL_BITS) -> Column:
     digits, states = (F.lit(table) for table in curve_steps(len(cells)))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit(0).alias("state"))
 
-    def step(s: Column, bit: Column) -> Column:
-        cube = sum((F.call_function("shiftright", c, bit).bitwiseAND(1) * (1 << i) for i, c in enumerate(cells)), F.lit(0))
-        entry = s["state"] * (1 << len(cells)) + cube
-        return F.struct((s["at"] * (1 << len(cells)) + F.get(digits, entry)).cast("long").alias("at"), F.get(states, entry).alias("state"))
+    def walk(point: Column) -> Column:
+        def step(s: Column, bit: Column) -> Column:
+            cube = sum((F.call_function("shiftright", point[i], bit).bitwiseAND(1) * (1 << i) for i in range(len(cells))), F.lit(0))
+            entry = s["state"] * (1 << len(cells)) + cube
+            return F.struct((s["at"] * (1 << len(cells)) + F.get(digits, entry)).cast("long").alias("at"), F.get(states, entry).alias("state"))
 
-    return F.aggregate(F.lit(list(range(bits))[::-1]), start, step)["at"]
+        return F.aggregate(F.lit(list(range(bits))[::-1]), start, step)["at"]
+
+    return F.transform(F.array(F.array(*cells)), walk)[0]  # as an element, the point is worked out once
 
 
 def cells_of(rows: DataFrame, columns: list[str], bits: int = CELL_BITS) -> list[Column]:
