@@ -116,7 +116,8 @@ def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
     distance = F.aggregate(F.zip_with("x", F.lit(fit["sums"]).cast("array<decimal(19,0)>"), lambda x, s: fit["n"] * x - s),
                            F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)")).cast("long")
     shares = F.lit([float(e) / fit["trace"] for e in fit["eigenvalues"]]).cast("array<double>")
-    return white.select("vec_id", distance.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+    white = white.select("vec_id", distance.alias("deviation"), "whitened")  # once for each vector, not for each component
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fit["n"]).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares, F.col("at")).alias("explained"), F.lit(fit["identity_error"]).alias("identity_error"))
 
