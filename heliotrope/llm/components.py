@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliotrope.session import write_table
+from heliotrope.session import drop_tables, write_table
+
+MAX_ROUNDS = 64
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -31,11 +33,15 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     """
     edges = edges.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     state = None
-    for step in range(64):
+    for step in range(MAX_ROUNDS):
         edges = write_table(_small_star(_large_star(edges)), f"{folder}/round-{step}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if step:
+            drop_tables(edges.sparkSession, f"{folder}/round-{step - 1}")
         if now == state:
             break
         state = now
+    else:
+        raise RuntimeError(f"components of {folder} are not complete after {MAX_ROUNDS} rounds")
     labels = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return labels.union(edges.select("v", "v").distinct())

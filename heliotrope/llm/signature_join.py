@@ -33,12 +33,13 @@ from pyspark.sql import functions as F
 
 from heliotrope.llm import text_arrays as ta
 from heliotrope.llm.components import components
-from heliotrope.session import run_dir, write_table
+from heliotrope.session import drop_tables, run_dir, write_table
 
 NODE_SHINGLES = 1 << 17
 LEAF_SETS = 16
 BITMAP_BITS = 1024
 _BAND_GROWTH = 1.5
+_MOST_FILTER_BITS = 27
 _SPARE_RANGES = 2
 _SPARE_SHARE = 0.2  # more spare ranges: more keys, but fewer sets that share enough of them by chance
 
@@ -295,23 +296,42 @@ def _link_between(percent: int):
     return run
 
 
-def _nodes(leaves: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pack leaves (set_id, tree, component) into nodes of bounded size.
+def _placed(leaves: DataFrame) -> DataFrame:
+    """The node of every leaf (set_id, n, tree, component); nodes are of bounded size.
 
     Components that fill a good part of a node get nodes of their own, so that
     most pairs of nodes of one component drop out unread."""
-    rows = leaves.join(sets, "set_id")
-    weight = rows.groupBy("tree", "component").agg(F.sum("n").alias("w")).withColumn(
+    weight = leaves.groupBy("tree", "component").agg(F.sum("n").alias("w")).withColumn(
         "own", F.when(F.col("w") >= NODE_SHINGLES // 8, F.col("component")))
-    in_node = Window.partitionBy("tree", "own")
-    places = weight.select("tree", "component", "own", F.ceil(F.sum("w").over(in_node) / NODE_SHINGLES).alias("parts"))
-    placed = rows.join(places, ["tree", "component"]).withColumn(
-        "part", F.pmod(F.xxhash64("set_id"), F.greatest("parts", F.lit(1))))
-    return placed.groupBy("tree", "own", "part").agg(
+    nodes = weight.groupBy("tree", "own").agg(F.ceil(F.sum("w") / NODE_SHINGLES).alias("parts")).select(
+        "tree", F.coalesce("own", F.lit(0)).alias("of"), F.col("own").isNull().alias("mixed"), "parts")
+    weight = weight.select("tree", "component", F.coalesce("own", F.lit(0)).alias("of"), F.col("own").isNull().alias("mixed"))
+    places = weight.join(nodes, ["tree", "of", "mixed"])
+    return leaves.join(places, ["tree", "component"]).withColumn(
+        "node", F.xxhash64("tree", "of", "mixed", F.pmod(F.xxhash64("set_id"), F.greatest("parts", F.lit(1))))).select(
+        "node", "tree", "component", "set_id", "n")
+
+
+def _nodes(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes with their sets.  Only here do shingles move."""
+    return placed.join(sets.select("set_id", "shingles"), "set_id").groupBy("node", "tree").agg(
         F.min("n").alias("low"), F.max("n").alias("high"),
         F.min("component").alias("c_low"), F.max("component").alias("c_high"),
-        F.collect_list(F.struct("set_id", "component", "shingles")).alias("members"),
-    ).withColumn("node", F.xxhash64("tree", F.coalesce("own", F.lit(0)), F.col("own").isNull(), "part"))
+        F.collect_list(F.struct("set_id", "component", "shingles")).alias("members"))
+
+
+def _only_rows(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Nearly only the ``texts`` whose ``row`` is in ``rows``, without moving any.
+
+    A bitmap of hashed rows is sent to all tasks.  It takes 16 MB at most; beyond that it lets more texts pass."""
+    bits = 1 << min(_MOST_FILTER_BITS, max(15, (rows.count() * 16).bit_length()))
+    slot = F.pmod("row", F.lit(bits)) + 1
+    bitmaps = rows.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("at")).groupBy("bucket").agg(
+        F.bitmap_construct_agg("at").alias("bitmap"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bitmap", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return texts.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "bucket").filter(
+        F.call_function("shiftright", byte, (at % 8).cast("int")).bitwiseAND(1) == 1).select(texts.columns)
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
@@ -332,7 +352,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     signed = write_table(
         texts.mapInArrow(_signatures(words, percent),
                          "doc long, row long, n long, set_id long, need_even long, need_odd long"), f"{folder}/signatures")
-    one = signed.filter("n > 0").groupBy("set_id").agg(*[F.min(c).alias(c) for c in ("row", "need_even", "need_odd")])
+    one = signed.filter("n > 0").groupBy("set_id").agg(*[F.min(c).alias(c) for c in ("row", "n", "need_even", "need_odd")])
 
     keyed = texts.select("text").mapInArrow(_range_keys(words, percent), "key long, set_id long")
     keyed = write_table(_shared(keyed.repartition("key")).distinct(), f"{folder}/keys")  # one exchange serves all
@@ -342,30 +362,35 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     postings = write_table(_shared(keyed.select("key", "set_id", odd).join(enough, ["set_id", "odd"]).select("key", "set_id")),
                            f"{folder}/postings")
 
+    drop_tables(spark, f"{folder}/keys")
+
     # The shingles of the sets that remain, from one text of each.
     trees = postings.groupBy("set_id").agg(F.min("key").alias("tree"))
-    one = write_table(one.join(trees, "set_id").select("set_id", "tree", "row"), f"{folder}/trees")
-    trees = one.select("set_id", "tree")
+    one = write_table(one.join(trees, "set_id").select("set_id", "tree", "row", "n"), f"{folder}/trees")
+    start = one.select("set_id", "tree", "n", F.col("set_id").alias("component"))
     sets = write_table(
-        texts.join(one.select("set_id", "row"), "row").select("set_id", "text")
+        _only_rows(texts, one.select("row")).join(one.select("set_id", "row"), "row").select("set_id", "text")
         .mapInArrow(_full_sets(words), "set_id long, n long, shingles binary").dropDuplicates(["set_id"]),
         f"{folder}/sets")
 
-    start = trees.withColumn("component", F.col("set_id"))
-    first = write_table(_nodes(start, sets).select("members").mapInArrow(_link_within(percent), "u long, v long"),
+    placed = write_table(_placed(start), f"{folder}/places")
+    first = write_table(_nodes(placed, sets).select("members").mapInArrow(_link_within(percent), "u long, v long"),
                         f"{folder}/links-within")
-    stands = start.join(first.select(F.col("v").alias("set_id")).distinct(), "set_id", "left_semi")
-    second = write_table(_nodes(stands, sets).select("members").mapInArrow(_link_within(percent), "u long, v long"),
+    # In a tree of several nodes, sets that stand for their components meet once more.
+    large = placed.groupBy("tree").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("tree")
+    stands = start.join(large, "tree", "left_semi").join(first.select(F.col("v").alias("set_id")).distinct(), "set_id", "left_semi")
+    second = write_table(_nodes(_placed(stands), sets).select("members").mapInArrow(_link_within(percent), "u long, v long"),
                          f"{folder}/links-among")
     known = components(first.union(second), f"{folder}/known")
 
     # What is left to link has a key in common with a set of another component.
-    placed = postings.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").join(trees, "set_id").select(
-        "key", "set_id", "tree", F.coalesce("component", "set_id").alias("component"))
+    placed = postings.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").join(one.drop("row"), "set_id").select(
+        "key", "set_id", "tree", "n", F.coalesce("component", "set_id").alias("component"))
     between = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("key")
     placed = write_table(placed.join(between, "key"), f"{folder}/placed")
-    leaves = placed.select("set_id", "tree", "component").distinct()
-    nodes = write_table(_nodes(leaves, sets), f"{folder}/nodes")
+    drop_tables(spark, f"{folder}/postings")
+    nodes = write_table(_nodes(_placed(placed.select("set_id", "tree", "n", "component").distinct()), sets), f"{folder}/nodes")
+    drop_tables(spark, f"{folder}/sets")
     sketches = nodes.select("node", "members").mapInArrow(_sketch, "node long, bits binary, hidden long, half long")
     head = write_table(nodes.select("node", "tree", "low", "high", "c_low", "c_high").join(
         sketches.select("node", F.struct("bits", "hidden", "half").alias("sketch")), "node"), f"{folder}/sketches")
@@ -379,11 +404,15 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         & (F.least("c_low", "o_c_low") != F.greatest("c_high", "o_c_high"))).select(
             "node", "o_node", "sketch", "o_sketch", "low", "o_low")
     pairs = write_table(pairs.mapInArrow(_may_link(percent), "node long, o_node long"), f"{folder}/pairs")
-    right = nodes.select(F.col("node").alias("o_node"), F.col("members").alias("others"))
-    last = pairs.join(nodes.select("node", "members"), "node").join(right, "o_node").select(
+    left = nodes.select("node", "members").join(pairs.select("node").distinct(), "node", "left_semi")
+    right = nodes.select(F.col("node").alias("o_node"), F.col("members").alias("others")).join(
+        pairs.filter("node != o_node").select("o_node").distinct(), "o_node", "left_semi")
+    last = pairs.join(left, "node").join(right, "o_node", "left").select(
         "members", F.when(F.col("node") != F.col("o_node"), F.col("others")).alias("others"))
     last = write_table(last.mapInArrow(_link_between(percent), "u long, v long"), f"{folder}/links-between")
     linked = components(first.union(second).union(last), f"{folder}/components").withColumnRenamed("node", "set_id")
+    drop_tables(spark, *[f"{folder}/{name}" for name in (
+        "trees", "places", "links-within", "links-among", "links-between", "known", "placed", "nodes", "sketches", "pairs")])
 
     # Name components by their smallest document.
     sized = signed.filter("n > 0").groupBy("set_id").agg(F.min("doc").alias("low"), F.count("*").alias("copies"))
