@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 # per bucket) are left to adaptive execution, which broadcasts a side only
 # after measuring it and shuffles otherwise.
 BROADCAST_MAX_ROWS = 100_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -55,6 +57,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession):
+    """Let Spark delete the shuffle files of every query as soon as it ends.
+
+    For jobs that write each step as a table and read it back, so that no later
+    query needs them.  Otherwise they stay until Spark's driver collects garbage."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def drop_tables(spark: SparkSession, *paths: str) -> None:
     """Delete tables that the running job has written and no longer reads."""
     for path in paths:
