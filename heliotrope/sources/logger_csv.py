@@ -6,7 +6,9 @@ never by position, since column order differs between files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Export header names and the column each maps to.
@@ -35,6 +37,18 @@ def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
+def with_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines (file_name, line, ...) that differ from their file's header (file_name, header_line), with the
+    fields of both."""
+    return (
+        lines.join(headers, "file_name")
+        .filter(F.col("line") != F.col("header_line"))
+        .withColumn("fields", F.split("line", ",", -1))
+        .withColumn("header", F.split("header_line", ",", -1))
+        .drop("header_line")
+    )
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Lines with their file's header fields.
 
@@ -42,16 +56,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     line 1 that differs from its header.
     """
     clean = lines.select("file_name", "line_no", _strip_cr(F.col("line")).alias("line"))
-    headers = clean.filter(F.col("line_no") == 1).select(
-        "file_name", F.col("line").alias("_header_line"))
-    return (
-        clean.filter(F.col("line_no") > 1)
-        .join(headers, "file_name")
-        .filter(F.col("line") != F.col("_header_line"))
-        .withColumn("fields", F.split("line", ",", -1))
-        .withColumn("header", F.split("_header_line", ",", -1))
-        .drop("_header_line")
-    )
+    headers = clean.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header_line"))
+    return with_fields(clean.filter(F.col("line_no") > 1), headers)
 
 
 def field(name: str) -> Column:
@@ -83,11 +89,29 @@ def parse_wall_clock(text: Column, fmt: str = TIMESTAMP_FORMAT) -> Column:
 def read_sensor_rows(lines: DataFrame) -> DataFrame:
     """One row per data line whose field count matches its header: the
     timestamp text as written and each measure by header name."""
-    s = split_lines(lines).filter(F.size("fields") == F.size("header"))
-    return s.select(
-        "file_name", "line_no", field(TIMESTAMP_HEADER).alias("timestamp"),
-        *[as_number(field(h)).alias(c) for h, c in HEADER_NAMES],
-    )
+    return _rows_of(split_lines(lines), "file_name", "line_no")
+
+
+def _rows_of(split: DataFrame, *keep: str) -> DataFrame:
+    return split.filter(F.size("fields") == F.size("header")).select(
+        *keep, field(TIMESTAMP_HEADER).alias("timestamp"), *[as_number(field(h)).alias(c) for h, c in HEADER_NAMES])
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all CSV files at any depth below ``folder``: ``file_name`` (the path below it), the
+    timestamp text as written and each measure, bound by the header of the row's own file.
+
+    Files are read in splits, so a large one spreads over many tasks.  A header is the first line of the
+    split at the start of its file; repeated headers and lines with another number of fields give no rows.
+    """
+    top = urlparse(folder).path.rstrip("/") + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder).select(
+        F.substr(path, F.locate(top, path) + len(top)).alias("file_name"), _strip_cr(F.col("value")).alias("line"),
+        F.col("_metadata.file_block_start").alias("_start"))
+    headers = lines.filter("_start = 0").withColumn("_at", F.monotonically_increasing_id()).groupBy("file_name").agg(
+        F.min_by("line", "_at").alias("header_line"))
+    return _rows_of(with_fields(lines.drop("_start"), headers), "file_name")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -74,12 +74,20 @@ INSTALLATIONS_SCHEMA = T.StructType(
     ]
 )
 
+SITES_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", _L),
+        T.StructField("utc_offset_min", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
     "readings": READINGS_SCHEMA,
     "forecasts": FORECASTS_SCHEMA,
     "epoch_logs": EPOCH_LOGS_SCHEMA,
     "logger_lines": LOGGER_LINES_SCHEMA,
     "installations": INSTALLATIONS_SCHEMA,
+    "sites": SITES_SCHEMA,
 }
 
 
