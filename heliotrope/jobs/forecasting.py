@@ -192,10 +192,11 @@ def save_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, [*KEY, "ts"])
 
 
-def _saved_power_forecaster(spark, data_dir, model_path=None):
-    path = model_path or store_folder(spark, data_dir, "power_forecaster")
+def saved_forecaster(spark, data_dir, target=POWER, model_path=None):
+    """The stored forecaster of a target, fitted once if absent."""
+    path = model_path or store_folder(spark, data_dir, f"{target[0]}_forecaster")
     if not table_exists(spark, f"{path}/model/settings/_SUCCESS"):
-        train_and_report(spark, data_dir, *POWER, path)
+        train_and_report(spark, data_dir, *target, path)
     return fo.load_forecaster(spark, f"{path}/model")
 
 
@@ -210,21 +211,21 @@ def _all_windows(spark, data_dir, fc):
 def score_saved_forecaster(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Load a saved power forecaster with its scalers and score every window
     of the readings; predictions and actuals in kW."""
-    fc = _saved_power_forecaster(spark, data_dir, model_path)
+    fc = saved_forecaster(spark, data_dir, model_path=model_path)
     scored = fc.transform(_all_windows(spark, data_dir, fc))
     return scored.select(*KEY, "ts", _unscaled(fc, "label_0").alias("actual"),
                          _unscaled(fc, "prediction_label_0").alias("predicted"))
 
 
-def forecast_rows(scored: DataFrame, fc, model_version: str, keep=()) -> DataFrame:
+def forecast_rows(scored: DataFrame, fc, model_version: str, keep=(), lead: int = 1) -> DataFrame:
     """One forecast row per scored window and label: installation, variable,
-    horizon, issue time (one step before the window's label row), target
-    time and the prediction in physical units."""
+    horizon, issue time (``lead`` steps before the window's ``ts``: 1 for that
+    of a label row), target time and the prediction in physical units."""
     step = config.STEP_SECONDS
     rows = []
     for label in fc.labels:
         h = int(label.split("_")[1])
-        issued = F.timestamp_add("SECOND", F.lit(-step), F.col("ts"))
+        issued = F.timestamp_add("SECOND", F.lit(-lead * step), F.col("ts"))
         rows.append(scored.select(
             *KEY, *keep, F.lit(fc.target).alias("variable"), F.lit(h).cast("int").alias("horizon_steps"),
             issued.alias("issued_at"),
@@ -243,7 +244,7 @@ def backfill_forecasts(spark: SparkSession, data_dir: str, model_version: str =
     predictions into a forecast table keyed by installation, variable,
     horizon, target time and model version.  A rerun with the same version
     replaces its rows; other versions are untouched."""
-    fc = _saved_power_forecaster(spark, data_dir, model_path)
+    fc = saved_forecaster(spark, data_dir, model_path=model_path)
     scored = fc.transform(_all_windows(spark, data_dir, fc))
     batch = forecast_rows(scored, fc, model_version).withColumn(
         "_written", F.lit(int(time.time() * 1e6)))

@@ -55,6 +55,20 @@ def window_columns(df: DataFrame, keys=config.KEYS, ts: str = "ts", index: str =
     return own_rows(h.withColumns(cols))
 
 
+def complete_histories(df: DataFrame, keys=config.KEYS, ts: str = "ts", index: str = "row_idx",
+                       lookback: int = config.LOOKBACK, values: str = "features",
+                       step_seconds: int = config.STEP_SECONDS,
+                       rows_per_bucket: int = config.ROWS_PER_BUCKET) -> DataFrame:
+    """Rows that end ``lookback`` rows in a regular run, with ``history``, the arrays of those rows, oldest first.
+
+    Unlike a sample, a history needs no later row, so the newest readings have one too."""
+    w = halo_window(list(keys), index)
+    h = with_halo(df, index, before=lookback - 1, rows_per_bucket=rows_per_bucket).withColumns({
+        "_valid": F.lag(ts, lookback - 1).over(w) == _steps_after(ts, 1 - lookback, step_seconds),
+        "history": F.collect_list(values).over(w.rowsBetween(1 - lookback, 0))})
+    return own_rows(h).filter("_valid").drop("_valid")
+
+
 def keep_samples(df: DataFrame, horizons=(0,)) -> DataFrame:
     """Keep rows with a full history and every horizon label present."""
     cond = F.col("_valid")

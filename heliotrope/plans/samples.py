@@ -26,6 +26,13 @@ def sample_splits(features: DataFrame, keys=config.KEYS, horizons=(0,),
     return so.chronological_split(kept, keys)
 
 
+def cut_histories(features: DataFrame, target: str, keys=config.KEYS, lookback: int = config.LOOKBACK) -> DataFrame:
+    """(keys, ts, history, label_0) of every sample in physical units, whatever its split."""
+    rows = features.select(*keys, "ts", "row_idx", F.array(*config.FEATURES).alias("features"), F.col(target).alias("_target"))
+    cut = so.window_columns(rows, list(keys), lookback=lookback, target="_target")
+    return so.keep_samples(cut).select(*keys, "ts", "history", "label_0").dropna(subset=["label_0"])
+
+
 def cut_samples(features: DataFrame, stats: dict, target: str, horizons=(0,),
                 keys=config.KEYS, lookback: int = config.LOOKBACK,
                 scale: bool = True) -> DataFrame:
