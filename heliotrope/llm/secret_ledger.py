@@ -12,9 +12,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from heliotrope.session import run_dir
 from heliotrope.sources.store import table_exists
@@ -38,6 +40,7 @@ RULES = {
 ANY_CASE = {"assign"}
 BASE_RULES = ["assign", "access", "hex"]
 SPANS = "array<struct<start:long,kind:string,end:long>>"
+LEDGER = f"blob binary, rules array<string>, spans {SPANS}"
 
 
 def compiled(rules: dict) -> dict[str, tuple[re.Pattern, int, int]]:
@@ -85,13 +88,13 @@ def update_ledger(texts: DataFrame, ledger: str, text_col: str = "text", rules:
         _blob(F.col("text")).alias("blob"), "text").dropDuplicates(["blob"])
     wanted = F.array(*[F.lit(rule) for rule in compiled(rules)])
     if table_exists(spark, ledger):
-        seen = spark.read.parquet(ledger).groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_set("rules"))).alias("seen"))
+        seen = spark.read.schema(LEDGER).parquet(ledger).groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_set("rules"))).alias("seen"))
         blobs = blobs.join(seen, "blob", "left").filter(
             F.col("seen").isNull() | (F.size(F.array_except(wanted, "seen")) > 0))
     else:
         blobs = blobs.withColumn("seen", F.lit(None).cast("array<string>"))
-    blobs.mapInArrow(_scan(rules), f"blob binary, rules array<string>, spans {SPANS}").write.mode("append").parquet(ledger)
-    return spark.read.parquet(ledger)
+    blobs.mapInArrow(_scan(rules), LEDGER).write.mode("append").parquet(ledger)
+    return spark.read.schema(LEDGER).parquet(ledger)
 
 
 def scan_secrets(texts: DataFrame, ledger: str | None = None, text_col: str = "text", rules: dict = RULES) -> DataFrame:
@@ -105,24 +108,36 @@ def scan_secrets(texts: DataFrame, ledger: str | None = None, text_col: str = "t
     ledger = ledger or run_dir(texts.sparkSession, "secret-ledger")
     current = F.array(*[F.lit(rule) for rule in compiled(rules)])
     # A scan applies one version of a rule, so its row tells the version behind each span.
-    names = F.transform(F.array_intersect("rules", current), lambda rule: F.substring_index(rule, "@", 1))
+    applied = F.transform(F.array_intersect("rules", current), lambda rule: F.substring_index(rule, "@", 1))
     known = update_ledger(texts, ledger, text_col, rules).select(
-        "blob", F.filter("spans", lambda s: F.array_contains(names, s["kind"])).alias("spans"))
+        "blob", F.filter("spans", lambda s: F.array_contains(applied, s["kind"])).alias("spans"))
     found = known.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("secret_spans"))
     found = found.filter(F.size("secret_spans") > 0).select(
         F.col("blob").alias("_blob"),
         F.array_sort("secret_spans").alias("secret_spans"))
-    return texts.drop("secret_spans").withColumn("_blob", _blob(F.col(text_col))).join(found, "_blob", "left").withColumn(
-        "secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))).drop("_blob")
+    names = [c for c in texts.columns if c != "secret_spans"]
+    whole = texts.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), _blob(F.col(text_col)).alias("_blob"))
+    return whole.join(found, "_blob", "left").select(
+        *[F.col("row")[c].alias(c) for c in names], F.coalesce("secret_spans", F.array().cast(SPANS)).alias("secret_spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every span replaced by ``mark``; overlapping spans become one."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, lambda s, x: F.struct(
-        F.greatest(s["at"], x["end"]).alias("at"),
-        F.when(x["start"] >= s["at"], F.concat(
-            s["out"], F.substring(text, (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int")), F.lit(mark))
-        ).otherwise(s["out"]).alias("out")))
-    rest = F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    """``text`` with every span replaced by ``mark``; overlapping spans become one.  A null text stays null."""
+    return F.when(F.size(spans) > 0, _without_spans(text, spans, F.lit(mark))).otherwise(text)
+
+
+@F.pandas_udf(StringType())
+def _without_spans(texts: pd.Series, spans: pd.Series, marks: pd.Series) -> pd.Series:
+    """Pieces between the spans are cut out once and joined once, so time grows with the text, not with text times spans."""
+    out = []
+    for text, found, mark in zip(texts, spans, marks):
+        if text is None or len(found) == 0:
+            out.append(text)
+            continue
+        pieces, at = [], 0
+        for span in sorted(found, key=lambda s: s["start"]):
+            if span["start"] >= at:
+                pieces += [text[at:span["start"]], mark]
+            at = max(at, span["end"])
+        out.append("".join([*pieces, text[at:]]))
+    return pd.Series(out, dtype=object)

@@ -102,3 +102,17 @@ def test_blob_name_is_sha256(spark, tmp_path):
     docs = spark.createDataFrame([(1, "añb")], "doc_id long, text string")
     blob = update_ledger(docs, str(tmp_path / "l")).first().blob
     assert bytes(blob) == hashlib.sha256("añb".encode()).digest()
+
+
+def test_text_with_many_secrets_takes_linear_time(spark):
+    text = "token=abcdef " * 64_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    out = scan_secrets(docs).select(redact(F.col("text"), F.col("secret_spans")).alias("text")).first()
+    assert out.text == "[secret] " * 64_000
+
+
+def test_scan_after_a_failed_first_write(spark, tmp_path):
+    (tmp_path / "ledger").mkdir()
+    docs = spark.createDataFrame([(1, "token=abcdef", "kept")], "doc_id long, text string, _blob string")
+    row, = scan_secrets(docs, str(tmp_path / "ledger")).collect()
+    assert row._blob == "kept" and [tuple(s) for s in row.secret_spans] == [(0, "assign", 12)]
