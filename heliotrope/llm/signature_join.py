@@ -13,7 +13,7 @@ Two texts link when their sets of distinct word shingles overlap by at least
    ``NODE_SHINGLES`` shingles, with the range of their sizes and components.
 3. Links within nodes, then among one set per component and node, give first
    components.  Only sets that share a key with another component go on.  Trees
-   that share such a key are traversed pairwise.  A pair of nodes is dropped if
+   that share enough such keys are traversed pairwise.  A pair of nodes is dropped if
    its sizes can't link, it lies in one component, or the OR-combined bitmaps of
    the two bound their overlap too low; only then do shingles move.  Inside a
    task, bitmaps of ever smaller nodes do the same before two sets are compared.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from heliotrope.llm import text_arrays as ta
 from heliotrope.llm.components import components
-from heliotrope.session import drop_tables, run_dir, write_table
+from heliotrope.session import drop_tables, run_dir, short_lived_shuffles, write_table
 
 NODE_SHINGLES = 1 << 17
 LEAF_SETS = 16
@@ -280,7 +280,7 @@ def _may_link(percent: int):
         for batch in batches:
             keep = [(100 + percent) * largest_overlap(a, b) >= percent * (low + o_low) for a, b, low, o_low in zip(
                 *[batch[c].to_pylist() for c in ("sketch", "o_sketch", "low", "o_low")])]
-            yield batch.select(["node", "o_node"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["node", "o_node", "w", "o_w"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -297,18 +297,17 @@ def _link_between(percent: int):
 
 
 def _placed(leaves: DataFrame) -> DataFrame:
-    """The node of every leaf (set_id, n, tree, component); nodes are of bounded size.
-
-    Components that fill a good part of a node get nodes of their own, so that
-    most pairs of nodes of one component drop out unread."""
-    weight = leaves.groupBy("tree", "component").agg(F.sum("n").alias("w")).withColumn(
-        "own", F.when(F.col("w") >= NODE_SHINGLES // 8, F.col("component")))
-    nodes = weight.groupBy("tree", "own").agg(F.ceil(F.sum("w") / NODE_SHINGLES).alias("parts")).select(
-        "tree", F.coalesce("own", F.lit(0)).alias("of"), F.col("own").isNull().alias("mixed"), "parts")
-    weight = weight.select("tree", "component", F.coalesce("own", F.lit(0)).alias("of"), F.col("own").isNull().alias("mixed"))
-    places = weight.join(nodes, ["tree", "of", "mixed"])
+    """The node of every leaf (set_id, n, tree, component); nodes hold about ``NODE_SHINGLES``.
+
+    Components that fill a good part of a node get nodes of their own, and small ones
+    stay in one piece.  So bitmaps of nodes stay sparse, and most pairs of nodes drop out unread."""
+    weight = leaves.groupBy("tree", "component").agg(F.sum("n").alias("w")).withColumn("mixed", F.col("w") < NODE_SHINGLES // 8).withColumn(
+        "of", F.when(F.col("mixed"), 0).otherwise(F.col("component")))
+    nodes = weight.groupBy("tree", "of", "mixed").agg(F.ceil(F.sum("w") / NODE_SHINGLES).alias("parts"))
+    places = weight.drop("w").join(nodes, ["tree", "of", "mixed"])
+    by = F.when(F.col("mixed"), F.col("component")).otherwise(F.col("set_id"))
     return leaves.join(places, ["tree", "component"]).withColumn(
-        "node", F.xxhash64("tree", "of", "mixed", F.pmod(F.xxhash64("set_id"), F.greatest("parts", F.lit(1))))).select(
+        "node", F.xxhash64("tree", "of", "mixed", F.pmod(F.xxhash64(by), F.greatest("parts", F.lit(1))))).select(
         "node", "tree", "component", "set_id", "n")
 
 
@@ -316,7 +315,7 @@ def _nodes(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Nodes with their sets.  Only here do shingles move."""
     return placed.join(sets.select("set_id", "shingles"), "set_id").groupBy("node", "tree").agg(
         F.min("n").alias("low"), F.max("n").alias("high"),
-        F.min("component").alias("c_low"), F.max("component").alias("c_high"),
+        F.min("component").alias("c_low"), F.max("component").alias("c_high"), F.sum("n").alias("w"),
         F.collect_list(F.struct("set_id", "component", "shingles")).alias("members"))
 
 
@@ -345,8 +344,18 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     null: a null id is never the name of a component unless all are null.
     Other columns of ``docs`` are ignored.
     """
+    folder = folder or run_dir(docs.sparkSession, "jaccard")
+    with short_lived_shuffles(docs.sparkSession):
+        signed, named = _named_components(docs, id_col, text_col, words, percent, folder)
+    extra = ["row"] if keep_row else []
+    return signed.select("doc", "n", "set_id", *extra).join(named, "set_id", "left").select(
+        F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.coalesce("component_id", "doc")).otherwise(F.col("doc")).alias("component_id"), *extra)
+
+
+def _named_components(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Every row (doc, row, n, set_id), and the component_id of the sets that have one."""
     spark = docs.sparkSession
-    folder = folder or run_dir(spark, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).withColumn(
         "row", F.xxhash64("doc", "text"))
     signed = write_table(
@@ -366,11 +375,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # The shingles of the sets that remain, from one text of each.
     trees = postings.groupBy("set_id").agg(F.min("key").alias("tree"))
-    one = write_table(one.join(trees, "set_id").select("set_id", "tree", "row", "n"), f"{folder}/trees")
+    one = write_table(one.join(trees, "set_id"), f"{folder}/trees")
     start = one.select("set_id", "tree", "n", F.col("set_id").alias("component"))
     sets = write_table(
         _only_rows(texts, one.select("row")).join(one.select("set_id", "row"), "row").select("set_id", "text")
-        .mapInArrow(_full_sets(words), "set_id long, n long, shingles binary").dropDuplicates(["set_id"]),
+        .dropDuplicates(["set_id"]).mapInArrow(_full_sets(words), "set_id long, n long, shingles binary"),
         f"{folder}/sets")
 
     placed = write_table(_placed(start), f"{folder}/places")
@@ -385,25 +394,33 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # What is left to link has a key in common with a set of another component.
     placed = postings.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").join(one.drop("row"), "set_id").select(
-        "key", "set_id", "tree", "n", F.coalesce("component", "set_id").alias("component"))
+        "key", "set_id", "tree", "n", F.coalesce("component", "set_id").alias("component"),
+        F.when(F.col("key").bitwiseAND(1) == 1, F.col("need_odd")).otherwise(F.col("need_even")).alias("need"))
     between = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("key")
     placed = write_table(placed.join(between, "key"), f"{folder}/placed")
     drop_tables(spark, f"{folder}/postings")
     nodes = write_table(_nodes(_placed(placed.select("set_id", "tree", "n", "component").distinct()), sets), f"{folder}/nodes")
     drop_tables(spark, f"{folder}/sets")
     sketches = nodes.select("node", "members").mapInArrow(_sketch, "node long, bits binary, hidden long, half long")
-    head = write_table(nodes.select("node", "tree", "low", "high", "c_low", "c_high").join(
+    head = write_table(nodes.select("node", "tree", "low", "high", "c_low", "c_high", "w").join(
         sketches.select("node", F.struct("bits", "hidden", "half").alias("sketch")), "node"), f"{folder}/sketches")
-    met = placed.select("key", "tree").distinct()
-    pairs = met.join(met.withColumnRenamed("tree", "other"), "key").filter("tree <= other").select(
-        "tree", "other").distinct()
+    # Linked sets have a number of keys in common, and so have their trees.  A tree that was one node is done with itself.
+    met = placed.groupBy("key", "tree").agg(F.min("need").alias("need"))
+    pairs = met.join(met.select("key", F.col("tree").alias("other"), F.col("need").alias("o_need")), "key").filter("tree < other").groupBy(
+        "tree", "other", F.col("key").bitwiseAND(1)).agg(
+        F.count("*").alias("common"), F.greatest(F.min("need"), F.min("o_need")).alias("need")).filter("common >= need")
+    pairs = pairs.select("tree", "other").union(met.join(large, "tree", "left_semi").select("tree", "tree")).distinct()
     other = head.select(*[F.col(c).alias(f"o_{c}") for c in head.columns])
     pairs = pairs.join(head, "tree").join(other, F.col("other") == F.col("o_tree")).filter(
         (F.col("tree") != F.col("other")) | (F.col("node") <= F.col("o_node"))).filter(
         (F.col("high") * 100 >= F.col("o_low") * percent) & (F.col("o_high") * 100 >= F.col("low") * percent)
         & (F.least("c_low", "o_c_low") != F.greatest("c_high", "o_c_high"))).select(
-            "node", "o_node", "sketch", "o_sketch", "low", "o_low")
-    pairs = write_table(pairs.mapInArrow(_may_link(percent), "node long, o_node long"), f"{folder}/pairs")
+            "node", "o_node", "sketch", "o_sketch", "low", "o_low", "w", "o_w")
+    pairs = pairs.mapInArrow(_may_link(percent), "node long, o_node long, w long, o_w long")
+    # The lighter node of a pair moves to the heavier one.
+    moves = F.col("w") <= F.col("o_w")
+    pairs = write_table(pairs.select(F.when(moves, F.col("node")).otherwise(F.col("o_node")).alias("node"),
+                                     F.when(moves, F.col("o_node")).otherwise(F.col("node")).alias("o_node")), f"{folder}/pairs")
     left = nodes.select("node", "members").join(pairs.select("node").distinct(), "node", "left_semi")
     right = nodes.select(F.col("node").alias("o_node"), F.col("members").alias("others")).join(
         pairs.filter("node != o_node").select("o_node").distinct(), "o_node", "left_semi")
@@ -422,10 +439,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = names.filter("_l")
     joined = joined.join(joined.groupBy("component").agg(F.min("low").alias("component_id")), "component").select(
         "set_id", "component_id")
-    extra = ["row"] if keep_row else []
-    return signed.select("doc", "n", "set_id", *extra).join(alone.union(joined), "set_id", "left").select(
-        F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.coalesce("component_id", "doc")).otherwise(F.col("doc")).alias("component_id"), *extra)
+    return signed, alone.union(joined)
 
 
 def keep_one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
