@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from heliotrope.operators import scaling
 from heliotrope.operators.training import early_stop
 from heliotrope.plans import samples as splan
 from heliotrope.session import run_dir, write_table
-from heliotrope.sources.store import merge_latest, read_store, table_exists
+from heliotrope.sources.store import table_exists
 
 KEY = list(config.KEYS)
 FIRST_ITERATIONS = 25
@@ -51,7 +49,8 @@ def _slice(scored: DataFrame, fc, label: str, seed: int = 0, length: int = 288)
                           _unscaled(fc, f"prediction_{label}").alias("predicted"))
     pairs = pairs.withColumn("variable", F.lit(fc.target)).withColumn(
         "horizon_steps", F.lit(int(label.split("_")[1]))).withColumnRenamed("ts", "target_ts")
-    one = pairs.select(*KEY).distinct().orderBy(F.xxhash64(*KEY, F.lit(seed)), *KEY).limit(1)
+    # Installations with too few predictions are drawn only if none has enough.
+    one = pairs.groupBy(*KEY).count().orderBy(F.col("count") < length, F.xxhash64(*KEY, F.lit(seed)), *KEY).limit(1).select(*KEY)
     return mo.forecast_slice(pairs.join(one, KEY), end=length, length=length)
 
 
@@ -205,7 +204,7 @@ def _all_windows(spark, data_dir, fc):
     forecaster's saved statistics (no refit of the scalers)."""
     feats = fjobs.feature_table(spark, data_dir)
     horizons = tuple(int(label.split("_")[1]) for label in fc.labels)
-    return splan.cut_samples(feats, fc.stats, fc.target, horizons)
+    return splan.cut_samples(feats, fc.stats, fc.target, horizons, names=fc.features)
 
 
 def score_saved_forecaster(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -240,15 +239,12 @@ def forecast_rows(scored: DataFrame, fc, model_version: str, keep=(), lead: int
 
 def backfill_forecasts(spark: SparkSession, data_dir: str, model_version: str = "backfill-1",
                        model_path: str | None = None) -> DataFrame:
-    """Score all past windows with a saved forecaster and merge the
-    predictions into a forecast table keyed by installation, variable,
-    horizon, target time and model version.  A rerun with the same version
-    replaces its rows; other versions are untouched."""
+    """Score all past windows with a saved forecaster and write the
+    predictions into a forecast table, which has a partition for each model
+    version.  A rerun with the same version replaces that partition as a
+    whole; other versions are untouched."""
     fc = saved_forecaster(spark, data_dir, model_path=model_path)
-    scored = fc.transform(_all_windows(spark, data_dir, fc))
-    batch = forecast_rows(scored, fc, model_version).withColumn(
-        "_written", F.lit(int(time.time() * 1e6)))
-    table = store_folder(spark, data_dir, "backfilled_forecasts")
-    key = [*KEY, "variable", "horizon_steps", "target_ts", "model_version"]
-    merge_latest(spark, table, batch, key, [F.col("_written").desc()], ts="target_ts")
-    return read_store(spark, table).filter(F.col("model_version") == model_version).drop("_written")
+    batch = forecast_rows(fc.transform(_all_windows(spark, data_dir, fc)), fc, model_version)
+    table = store_folder(spark, data_dir, "forecasts_by_version")
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_version").parquet(table)
+    return spark.read.schema(batch.schema).parquet(table).filter(F.col("model_version") == model_version)

@@ -35,19 +35,20 @@ def cut_histories(features: DataFrame, target: str, keys=config.KEYS, lookback:
 
 def cut_samples(features: DataFrame, stats: dict, target: str, horizons=(0,),
                 keys=config.KEYS, lookback: int = config.LOOKBACK,
-                scale: bool = True) -> DataFrame:
+                scale: bool = True, names=config.FEATURES) -> DataFrame:
     """Samples with history, labels and split.
 
     Features and the target are scaled with ``stats`` ({column: (min, max)})
     before the windows are cut, so each history element is scaled once.
+    ``names`` gives the order of the features.
     The split comes from ``sample_splits`` as per-series time bounds.
     """
     keys = list(keys)
     if scale:
-        feats = scaled_feature_array(stats)
+        feats = scaled_feature_array(stats, names)
         tgt = scale_expr(target, *stats[target]).alias("_target")
     else:
-        feats = F.array(*[F.col(c) for c in config.FEATURES]).alias("features")
+        feats = F.array(*[F.col(c) for c in names]).alias("features")
         tgt = F.col(target).alias("_target")
     rows = features.select(*keys, "ts", "row_idx", feats, tgt)
     cut = so.window_columns(rows, keys, index="row_idx", lookback=lookback, horizons=horizons,
