@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotrope import config
+from heliotrope.jobs.monitoring import residual_alerts
 from heliotrope.operators import monitoring as mo
 from heliotrope.plans.cleaning import clean_readings
 from heliotrope.session import bounded_broadcast
@@ -73,6 +74,30 @@ def fleet_power_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_installations"), F.sum("capacity_kw").alias("capacity_kw"), F.sum("predicted").alias("predicted_kw"))
 
 
+def energy_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy, forecast energy and alerts of each installation, each site and the whole fleet (id 0).
+
+    ``compared_kwh`` is the measured energy at just those times that have a forecast, so that it can be held against
+    ``forecast_kwh``.  Days are those of the site's own clock.  Rows are added up by installation and day first;
+    sites and the fleet are sums of these."""
+    power = mo.latest_forecasts(read_table(spark, data_dir, "forecasts").filter("variable = 'active_power' and horizon_steps = 0"))
+    power = power.filter("predicted is not null").select("install_id", F.col("target_ts").alias("ts"), "predicted")
+    met = F.when(F.col("predicted").isNotNull(), F.col("active_power"))
+    measured = every_year(spark, data_dir).select("install_id", "ts", "active_power").join(power, ["install_id", "ts"], "left").groupBy(
+        "install_id", F.to_date("ts").alias("day")).agg(
+        F.lit(1).alias("n_installations"), F.sum("active_power").alias("energy"), F.sum(met).alias("compared"),
+        F.sum("predicted").alias("forecast"), F.lit(0).alias("n_alerts"))
+    nothing = F.lit(None).cast("double")
+    alerts = residual_alerts(spark, data_dir).groupBy("install_id", F.to_date("target_ts").alias("day")).agg(F.count("*").alias("n_alerts")).select(
+        "install_id", "day", F.lit(0).alias("n_installations"), nothing.alias("energy"), nothing.alias("compared"), nothing.alias("forecast"), "n_alerts")
+    sites = read_table(spark, data_dir, "installations").select("install_id", "site_id")
+    levels = F.inline(F.array(*[F.struct(F.lit(level).alias("level"), i.alias("id")) for level, i in (
+        ("installation", F.col("install_id")), ("site", F.col("site_id")), ("fleet", F.lit(0).cast("long")))]))
+    rows = measured.unionByName(alerts).join(sites, "install_id", "left").select("*", levels).filter("id is not null")
+    kwh = [(F.coalesce(F.sum(c), F.lit(0.0)) * HOURS).alias(f"{c}_kwh") for c in ("energy", "compared", "forecast")]
+    return rows.groupBy("level", "id", "day").agg(F.sum("n_installations").alias("n_installations"), *kwh, F.sum("n_alerts").alias("n_alerts"))
+
+
 def forecast_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean and spread of what current forecasts miss, by installation, variable, horizon and model version.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from heliotrope.jobs.monitoring_sql import LATEST_FORECAST_PER_TARGET_SQL
+from heliotrope.jobs.monitoring_sql import LATEST_FORECAST_PER_TARGET_SQL, RESIDUAL_ALERTS_SQL
 from heliotrope.jobs.readings_sql import DROP_INCOMPLETE_SQL
 
 _DAYTIME = f"""d AS (SELECT * FROM ({DROP_INCOMPLETE_SQL})
@@ -33,6 +33,22 @@ FROM f JOIN i USING (install_id) JOIN sites USING (site_id)
 WHERE variable = 'active_power' AND horizon_steps = 0 AND predicted IS NOT NULL AND NOT isnan(predicted) GROUP BY ALL
 """
 
+ENERGY_DASHBOARD_SQL = f"""
+WITH {_DAYTIME}, a AS ({RESIDUAL_ALERTS_SQL}),
+f AS (SELECT * FROM ({LATEST_FORECAST_PER_TARGET_SQL}) WHERE variable = 'active_power' AND horizon_steps = 0 AND predicted IS NOT NULL),
+r AS (
+  SELECT d.install_id, CAST(ts AS DATE) AS day, d.install_id AS reading, active_power, predicted, 0 AS alert
+  FROM d LEFT JOIN f ON f.install_id = d.install_id AND f.target_ts = d.ts
+  UNION ALL SELECT install_id, CAST(target_ts AS DATE), NULL, NULL, NULL, 1 FROM a),
+l AS (
+  SELECT 'installation' AS level, install_id AS id, * FROM r UNION ALL SELECT 'fleet', 0, * FROM r
+  UNION ALL SELECT 'site', site_id, r.* FROM r JOIN i USING (install_id))
+SELECT level, id, day, count(DISTINCT reading) AS n_installations, coalesce(sum(active_power), 0) / 12 AS energy_kwh,
+       coalesce(sum(active_power) FILTER (WHERE predicted IS NOT NULL), 0) / 12 AS compared_kwh,
+       coalesce(sum(predicted), 0) / 12 AS forecast_kwh, sum(alert) AS n_alerts
+FROM l GROUP BY level, id, day
+"""
+
 FORECAST_DRIFT_REPORT_SQL = f"""
 WITH {_DAYTIME}, f AS ({LATEST_FORECAST_PER_TARGET_SQL}),
 r AS (SELECT f.*, CASE variable WHEN 'active_power' THEN active_power WHEN 'panel_temp' THEN panel_temp END - predicted AS residual

@@ -65,6 +65,20 @@ FROM ok
 WHERE abs(actual - predicted) > CASE variable WHEN 'active_power' THEN 25.0 WHEN 'panel_temp' THEN 8.0 END
 """
 
+FORECAST_INTERVALS_SQL = f"""
+WITH {_PAIRS},
+e AS (SELECT install_id, variable, horizon_steps, target_ts AS at, hour(target_ts) AS h, actual - predicted AS error FROM ok),
+p AS (
+  SELECT l.forecast_id, count(*) AS n, list_sort(list(error)) AS errors
+  FROM latest l JOIN e ON e.install_id = l.install_id AND e.variable = l.variable AND e.horizon_steps = l.horizon_steps
+    AND e.h = hour(l.target_ts) AND e.at BETWEEN l.issued_at - INTERVAL 30 DAY AND l.issued_at
+  GROUP BY l.forecast_id)
+SELECT install_id, variable, horizon_steps, target_ts, issued_at, predicted, coalesce(n, 0) AS n_errors,
+       predicted + list_filter(errors, lambda x: 10 * len(list_filter(errors, lambda y: y <= x)) >= n)[1] AS lower,
+       predicted + list_filter(errors, lambda x: 10 * len(list_filter(errors, lambda y: y <= x)) >= 9 * n)[1] AS upper
+FROM latest LEFT JOIN p USING (forecast_id) WHERE predicted IS NOT NULL
+"""
+
 FORECAST_METRICS_BY_VERSION_SQL = f"""
 WITH {_PAIRS}
 SELECT model_version, variable, horizon_steps, {_ERR}, {_R2}

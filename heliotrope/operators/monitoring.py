@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heliotrope import config
 from heliotrope.functions.metrics import error_metrics
 from heliotrope.operators.dedupe import latest_per_key
-from heliotrope.operators.sequence import row_index
+from heliotrope.operators.sequence import row_index, time_bucket
 
 TARGET_KEY = ["install_id", "variable", "horizon_steps", "target_ts"]
 FORECAST_COLUMNS = TARGET_KEY + ["forecast_id", "issued_at", "predicted", "model_version", "scored_at"]
@@ -102,3 +102,30 @@ def forecast_slice(pairs: DataFrame, end: int = 288, length: int = 288) -> DataF
     ranked = row_index(p, keys, "target_ts", "_b", "position").drop("_b")
     return ranked.filter((F.col("position") >= end - length) & (F.col("position") < end)).select(
         *keys, F.col("position").cast("int").alias("position"), "target_ts", "actual", "predicted")
+
+
+def forecast_intervals(latest: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A lower and an upper bound for every forecast, from errors known when it was issued.
+
+    Those are errors of the same installation, variable, horizon and hour of day whose target time lies in the 30 days
+    up to ``issued_at``.  The bounds add the least errors that 10% and 90% of them don't exceed; without errors they
+    are null.  Series are cut into spans of 30 days, and each error also counts in the next span, so no task holds a
+    whole series."""
+    keys = ["install_id", "variable", "horizon_steps"]
+    hour = F.hour("target_ts").alias("_hour")
+    forecast = F.struct("target_ts", "issued_at", "predicted")
+    asked = latest.filter("predicted is not null").select(
+        *keys, hour, F.col("issued_at").alias("_at"), time_bucket("issued_at").alias("_span"),
+        F.lit(None).cast("double").alias("_error"), forecast.alias("_forecast"))
+    span = time_bucket("target_ts")
+    errors = pairs.select(
+        *keys, hour, F.col("target_ts").alias("_at"), F.explode(F.array(span, span + 1)).alias("_span"),
+        (F.col("actual") - F.col("predicted")).alias("_error"), F.lit(None).cast(asked.schema["_forecast"].dataType).alias("_forecast"))
+    past = F.expr("""array_sort(collect_list(_error) over (partition by install_id, variable, horizon_steps, _hour, _span
+                     order by _at range between interval 30 days preceding and current row))""")
+    n = F.size("_past")
+    # Whole numbers, as 0.1 * n may come out just above the right rank.
+    low, high = (F.col("predicted") + F.try_element_at("_past", F.expr(f"int(({share} * size(_past) + 9) div 10)")) for share in (1, 9))
+    return asked.unionByName(errors).withColumn("_past", past).filter("_forecast is not null").select(*keys, "_forecast.*", "_past").select(
+        *keys, "target_ts", "issued_at", "predicted", n.cast("long").alias("n_errors"),
+        F.when(n > 0, low).alias("lower"), F.when(n > 0, high).alias("upper"))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from heliotrope.jobs import fleet, fleet_sql
+from heliotrope.jobs import fleet, fleet_sql, monitoring, monitoring_sql
+from heliotrope.operators import monitoring as mo
 from tests.frames import assert_same, duck
 
 CASES = [
@@ -11,6 +12,8 @@ CASES = [
     (fleet.fleet_power_forecast, fleet_sql.FLEET_POWER_FORECAST_SQL, ["target_utc"]),
     (fleet.forecast_drift_report, fleet_sql.FORECAST_DRIFT_REPORT_SQL,
      ["install_id", "variable", "horizon_steps", "model_version", "year", "month"]),
+    (fleet.energy_dashboard, fleet_sql.ENERGY_DASHBOARD_SQL, ["level", "id", "day"]),
+    (monitoring.forecast_intervals, monitoring_sql.FORECAST_INTERVALS_SQL, ["install_id", "variable", "horizon_steps", "target_ts"]),
 ]
 
 
@@ -32,3 +35,16 @@ def test_moments_of_sites_meet_in_utc(spark, tmp_path):
     spark.sql("select * from values (7L, 570), (8L, 600) as t(site_id, utc_offset_min)").write.parquet(str(tmp_path / "sites.parquet"))
     row, = fleet.fleet_power_forecast(spark, str(tmp_path)).collect()
     assert (str(row.target_utc), row.n_installations, row.capacity_kw, row.predicted_kw) == ("2020-05-01 00:00:00", 2, 9.0, 1.5)
+
+
+def test_bounds_come_from_errors_known_at_issue(spark):
+    """Made-up errors at 10:00 of earlier days: -3, -1, 0, 2 and 5; others are too old, too new or of another hour."""
+    past = [("2020-05-02 10:00", -1), ("2020-05-03 10:05", 5), ("2020-05-04 10:00", -3), ("2020-05-05 10:00", 0), ("2020-05-31 10:55", 2),
+            ("2020-05-01 08:59", 50), ("2020-05-01 10:00", 60), ("2020-06-01 10:00", 70), ("2020-05-09 11:00", 80)]
+    pairs = spark.createDataFrame([(1, "panel_temp", 0, t, 7.0 + e, 7.0) for t, e in past],
+                                  "install_id long, variable string, horizon_steps int, target_ts string, actual double, predicted double")
+    latest = spark.createDataFrame([(1, "panel_temp", 0, "2020-06-01 10:00", "2020-05-31 10:55", 20.0), (1, "panel_temp", 0, "2020-05-31 12:00", "2020-05-31 11:00", 9.0)],
+                                   "install_id long, variable string, horizon_steps int, target_ts string, issued_at string, predicted double")
+    latest = latest.withColumns({c: latest[c].cast("timestamp_ntz") for c in ("target_ts", "issued_at")})
+    out = mo.forecast_intervals(latest, pairs.withColumn("target_ts", pairs.target_ts.cast("timestamp_ntz"))).orderBy("target_ts").collect()
+    assert [tuple(r[-3:]) for r in out] == [(0, None, None), (5, 17.0, 25.0)]
