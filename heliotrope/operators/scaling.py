@@ -71,3 +71,9 @@ def scale_array(arr: str, stats: dict, features=config.FEATURES) -> Column:
         F.col(arr),
         lambda x, i: F.when(span[i] == 0, F.when(x.isNotNull(), F.lit(0.0))).otherwise((x - lo[i]) / span[i]),
     )
+
+
+def scaled_history(stats: dict, features=config.FEATURES, stored=config.FEATURES, history: str = "history") -> Column:
+    """A history of unscaled rows in the order ``stored``, with ``features`` scaled and in their own order."""
+    at = {c: i for i, c in enumerate(stored)}
+    return F.transform(history, lambda row: F.array(*[scale_expr(row[at[c]], *stats[c]) for c in features]))
