@@ -5,25 +5,35 @@ row's time).  A merge rewrites only the partitions a batch touches: it
 reads them, keeps the winning row per key among old and new rows, writes
 the result to a staging folder and swaps those partitions in with a
 dynamic partition overwrite.  Merging the same batch twice changes nothing.
+
+A swap counts from the moment its staging folder is complete.  If a job stops
+while partitions are being replaced, the next one to open the store replaces
+them again from that folder, so no partition is lost or half new.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heliotrope.operators.dedupe import latest_per_key
+from heliotrope.session import drop_tables
 
 PART = "ts_month"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    p, fs = _file_system(spark, path)
+    return fs.exists(p)
 
 
 def write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
@@ -58,18 +68,13 @@ def merge_latest(spark: SparkSession, store: str, batch: DataFrame, keys, order:
     values = [r[0] for r in batch.select(part).distinct().collect()]
     if not values:
         return
+    finish_swaps(spark, store)
     if table_exists(spark, store):
         existing = spark.read.schema(batch.schema).parquet(store).filter(F.col(part).isin(values))
         rows = existing.unionByName(batch.select(*existing.columns))
     else:
         rows = batch
-    merged = latest_per_key(rows, keys, order)
-    staging = f"{store}_staging/{uuid.uuid4().hex}"
-    merged.write.partitionBy(part).parquet(staging)
-    (
-        spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(store)
-    )
+    _swap_partitions(spark, store, latest_per_key(rows, keys, order), part, values)
 
 
 def replace_series(spark: SparkSession, store: str, fresh: DataFrame, touched: DataFrame,
@@ -84,6 +89,7 @@ def replace_series(spark: SparkSession, store: str, fresh: DataFrame, touched: D
     values = [r[0] for r in touched.select(part).distinct().collect()]
     if not values:
         return
+    finish_swaps(spark, store)
     if table_exists(spark, store):
         old = (spark.read.schema(fresh.schema).parquet(store).filter(F.col(part).isin(values))
                .join(touched.select(*keys).distinct(), keys, "left_anti"))
@@ -96,22 +102,40 @@ def replace_series(spark: SparkSession, store: str, fresh: DataFrame, touched: D
 def _swap_partitions(spark: SparkSession, store: str, rows: DataFrame, part: str, values) -> None:
     """Write ``rows`` to a staging folder, swap their partitions into
     ``store`` and empty the partitions in ``values`` that got no rows."""
-    staging = f"{store}_staging/{uuid.uuid4().hex}"
-    rows.write.partitionBy(part).parquet(staging)
-    written = spark.read.schema(rows.schema).parquet(staging)
+    swap = f"{store}_staging/{uuid.uuid4().hex}"
+    plan = (part, [str(v) for v in values], rows.schema.json())
+    spark.createDataFrame([plan], "part string, parts array<string>, shape string").coalesce(1).write.parquet(f"{swap}/plan")
+    rows.write.partitionBy(part).parquet(f"{swap}/rows")
+    _apply_swap(spark, store, swap)
+    # Rows go first: while any of them remain, the mark says that they are no longer needed.
+    drop_tables(spark, f"{swap}/rows")
+    drop_tables(spark, swap)
+
+
+def _apply_swap(spark: SparkSession, store: str, swap: str) -> None:
+    """Replace the partitions of a complete staging folder; doing so twice changes nothing."""
+    part, parts, shape = spark.read.parquet(f"{swap}/plan").first()
+    written = spark.read.schema(T.StructType.fromJson(json.loads(shape))).parquet(f"{swap}/rows")
     (
         written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(part).parquet(store)
     )
-    emptied = set(values) - {r[0] for r in written.select(part).distinct().collect()}
-    if emptied and table_exists(spark, store):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for v in emptied:
-            p = jvm.org.apache.hadoop.fs.Path(f"{store}/{part}={v}")
-            fs = p.getFileSystem(conf)
-            if fs.exists(p):
-                fs.delete(p, True)
+    emptied = set(parts) - {str(r[0]) for r in written.select(part).distinct().collect()}
+    for path in (f"{store}/{part}={v}" for v in emptied):
+        if table_exists(spark, path):
+            written.drop(part).limit(0).write.mode("overwrite").parquet(path)
+    done, fs = _file_system(spark, f"{swap}/done")
+    fs.create(done, True).close()
+
+
+def finish_swaps(spark: SparkSession, store: str) -> None:
+    """Complete the swap that a stopped job left half done, if any."""
+    folder, fs = _file_system(spark, f"{store}_staging")
+    if not fs.exists(folder):
+        return
+    for swap in [status.getPath().toString() for status in fs.listStatus(folder)]:
+        if table_exists(spark, f"{swap}/rows/_SUCCESS") and not table_exists(spark, f"{swap}/done"):
+            _apply_swap(spark, store, swap)
 
 
 def append_new(spark: SparkSession, store: str, rows: DataFrame, keys) -> None:
@@ -125,6 +149,7 @@ def append_new(spark: SparkSession, store: str, rows: DataFrame, keys) -> None:
 def read_store(spark: SparkSession, store: str, like: DataFrame | None = None,
                part: str = PART) -> DataFrame:
     """The store's rows; ``like`` gives the schema when the store may be empty."""
+    finish_swaps(spark, store)
     reader = spark.read
     if like is not None:
         reader = reader.schema(like.withColumn(part, F.lit("")).schema)
@@ -145,6 +170,7 @@ def replace_keys(spark: SparkSession, store: str, fresh: DataFrame, affected: Da
     months = [r[0] for r in affected.select(PART).union(fresh.select(PART)).distinct().collect()]
     if not months:
         return
+    finish_swaps(spark, store)
     if table_exists(spark, store):
         old = (spark.read.schema(fresh.schema).parquet(store).filter(F.col(PART).isin(months))
                .join(affected.drop(PART), keys, "left_anti"))
@@ -170,6 +196,7 @@ def replace_from(spark: SparkSession, store: str, fresh: DataFrame, starts: Data
     lows = starts.agg(F.min("_from").alias("lo"), F.count_if(F.col("_from").isNull()).alias("whole")).first()
     if lows is None or (lows["lo"] is None and not lows["whole"]):
         return
+    finish_swaps(spark, store)
     if table_exists(spark, store):
         old = spark.read.schema(fresh.schema).parquet(store)
         if not lows["whole"]:
