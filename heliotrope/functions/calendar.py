@@ -27,6 +27,11 @@ def date_text(ts="ts") -> Column:
     return F.substring(col(ts).cast("string"), 1, 10)
 
 
+def hour_start(ts="ts") -> Column:
+    """Start of the wall-clock hour, whatever the session's time zone."""
+    return F.window(col(ts), "1 hour")["start"]
+
+
 def time_text(ts="ts") -> Column:
     """The wall-clock time as written, without fractions of a second."""
     return F.substring(col(ts).cast("string"), 12, 8)
