@@ -138,12 +138,20 @@ def finish_swaps(spark: SparkSession, store: str) -> None:
             _apply_swap(spark, store, swap)
 
 
-def append_new(spark: SparkSession, store: str, rows: DataFrame, keys) -> None:
-    """Append rows whose key is not yet in ``store`` (rerun-safe appends)."""
+def append_new(spark: SparkSession, store: str, rows: DataFrame, keys, part: str | None = None) -> None:
+    """Append rows whose key is not yet in ``store`` (rerun-safe appends).
+
+    With ``part``, a column of ``rows`` that follows from the key and has few
+    values, the store is partitioned by it and only the partitions that
+    ``rows`` touch are read.
+    """
     if table_exists(spark, store):
-        have = spark.read.parquet(store).select(*keys)
-        rows = rows.join(have, list(keys), "left_anti")
-    rows.write.mode("append").parquet(store)
+        have = spark.read.schema(rows.schema).parquet(store)
+        if part:
+            have = have.filter(F.col(part).isin([r[0] for r in rows.select(part).distinct().collect()]))
+        rows = rows.join(have.select(*keys), list(keys), "left_anti")
+    writer = rows.write.mode("append")
+    (writer.partitionBy(part) if part else writer).parquet(store)
 
 
 def read_store(spark: SparkSession, store: str, like: DataFrame | None = None,

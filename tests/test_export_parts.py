@@ -22,6 +22,16 @@ def test_files_split_over_batches_lose_no_line(spark, sf0001, tmp_path):
     assert out.select(F.sum(F.hash("ts"))).first() == whole.select(F.sum(F.hash("ts"))).first()
 
 
+def test_lines_without_any_valid_row_give_an_empty_result(spark, sf0001, tmp_path):
+    """Made-up lines of a file whose header never comes."""
+    folder = tmp_path / "in"
+    spark.createDataFrame([("x/a.csv", 2, "1,2,3")], "file_name string, line_no int, line string").write.parquet(
+        str(folder / "logger_lines.parquet"))
+    os.symlink(f"{sf0001}/installations.parquet", folder / "installations.parquet")
+    out = stream_ingest_logger_files(spark, str(folder), str(tmp_path / "out"))
+    assert out.count() == 0 and out.columns == valid_rows(parsed_lines(spark, sf0001)).columns
+
+
 def test_wall_clock_text_ignores_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
