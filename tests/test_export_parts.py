@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from heliotrope.functions.calendar import date_text, time_text
-from heliotrope.jobs.logger_files import parsed_lines, valid_rows
+from heliotrope.jobs.logger_files import ingest_logger_files, parsed_lines, valid_rows
 from heliotrope.jobs.streams import stream_ingest_logger_files
 from heliotrope.operators import forecasting as fo
 
@@ -22,6 +22,11 @@ def test_files_split_over_batches_lose_no_line(spark, sf0001, tmp_path):
     assert out.select(F.sum(F.hash("ts"))).first() == whole.select(F.sum(F.hash("ts"))).first()
 
 
+def test_a_second_ingest_adds_nothing(spark, sf0001):
+    want = valid_rows(parsed_lines(spark, sf0001)).count()
+    assert [ingest_logger_files(spark, sf0001).count() for _ in range(2)] == [want, want]
+
+
 def test_lines_without_any_valid_row_give_an_empty_result(spark, sf0001, tmp_path):
     """Made-up lines of a file whose header never comes."""
     folder = tmp_path / "in"
