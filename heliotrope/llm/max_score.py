@@ -6,7 +6,7 @@ largest contribution in the shard is known.  Once ``k`` scores are found, the
 terms whose bounds together can't lift a candidate above the lowest of them
 are non-essential: postings of the others are summed, and only candidates that
 are still competitive are probed in the rest.  The best of each shard are
-merged.
+merged.  Queries go to all shards in turns of a bounded size.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from heliotrope.session import run_dir, write_table
 
 SHARD_VECTORS = 8192
 QUERY_VECTORS = 4096
+TURN_BYTES = 1 << 24
 STEP = 1024
 PROBE = 8
 
@@ -106,6 +107,14 @@ def _search(k: int):
     return run
 
 
+def turns(parts: int, size: int) -> list[range]:
+    """Runs of the ``parts`` equal parts of all queries, ``size`` bytes together, that are sent to every shard at a time.
+
+    A run has about ``TURN_BYTES``, however many queries or shards there are."""
+    step = max(1, parts * TURN_BYTES // max(size, 1))
+    return [range(lo, min(lo + step, parts)) for lo in range(0, parts, step)]
+
+
 def search_vectors(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, id, score): each query's ``k`` highest inner products.
 
@@ -115,18 +124,21 @@ def search_vectors(queries: DataFrame, candidates: DataFrame, k: int = 5) -> Dat
     """
     folder = run_dir(candidates.sparkSession, "max-score")
 
-    def packed(rows: DataFrame, size: int, name: str) -> DataFrame:
+    def packed(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+        """Blocks of the rows, dealt evenly to as many parts as there are blocks, and that number."""
         rows = rows.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector"))
         rows = rows.filter("id is not null and vector is not null")
-        return write_table(rows.mapInArrow(_packed(size), "ids binary, postings binary"), f"{folder}/{name}")
-
-    shards = packed(candidates, SHARD_VECTORS, "shards")
-    slots = max(1, shards.count())
-    shards = shards.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))
-    blocks = packed(queries.repartition(1 + queries.count() // QUERY_VECTORS), QUERY_VECTORS, "queries").select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))).alias("slot"),
-        F.col("ids").alias("q_ids"), F.col("postings").alias("q_postings"))
-    found = shards.join(blocks, "slot").select("q_ids", "q_postings", "ids", "postings").mapInArrow(
-        _search(k), "query_id long, id long, score long")
+        parts = 1 + rows.count() // size
+        blocks = rows.repartition(parts).mapInArrow(_packed(size), "ids binary, postings binary")
+        return write_table(blocks.withColumn("part", F.spark_partition_id()), f"{folder}/{name}"), parts
+
+    shards, _ = packed(candidates, SHARD_VECTORS, "shards")
+    blocks, parts = packed(queries, QUERY_VECTORS, "queries")
+    size = blocks.agg(F.sum(F.length("postings"))).first()[0] or 0
+    for turn in turns(parts, size):
+        some = blocks.filter(F.col("part").between(turn.start, turn.stop - 1)).select(
+            F.col("ids").alias("q_ids"), F.col("postings").alias("q_postings"))
+        pairs = shards.crossJoin(F.broadcast(some)).select("q_ids", "q_postings", "ids", "postings")
+        found = write_table(pairs.mapInArrow(_search(k), "query_id long, id long, score long"), f"{folder}/found", "append")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")

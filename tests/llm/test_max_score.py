@@ -47,3 +47,16 @@ def test_pruned_search_in_a_shard():
             right = [j for j in np.lexsort((ids, -scores)) if j != i][:5]
             got, best = max_score.best_in_shard(vectors[i], ids[i], ids, vectors.T.copy(), vectors.min(0), vectors.max(0), 5)
             assert got.tolist() == ids[right].tolist() and best.tolist() == scores[right].tolist()
+
+
+def test_queries_reach_the_shards_in_turns_of_bounded_size(spark, monkeypatch):
+    for parts, size in ((1, 0), (7, 100), (40, 50 * max_score.TURN_BYTES), (300, 7 * max_score.TURN_BYTES)):
+        turns = max_score.turns(parts, size)
+        assert [i for turn in turns for i in turn] == list(range(parts))
+        assert max(map(len, turns)) <= max(1, parts * max_score.TURN_BYTES / max(size, 1))
+    monkeypatch.setattr(max_score, "QUERY_VECTORS", 16)
+    monkeypatch.setattr(max_score, "TURN_BYTES", 2000)
+    rows = [(i, [i % 7, -i % 11, i % 5]) for i in range(300)]
+    frame = spark.createDataFrame(rows, "id long, vector array<long>")
+    out = max_score.search_vectors(frame.filter("id % 3 = 0"), frame, 4)
+    assert sorted(tuple(x) for x in out.collect()) == brute_force([x for x in rows if x[0] % 3 == 0], rows, 4)
