@@ -15,8 +15,10 @@ Two texts link when their sets of distinct word shingles overlap by at least
    components.  Only sets that share a key with another component go on.  Trees
    that share enough such keys are traversed pairwise.  A pair of nodes is dropped if
    its sizes can't link, it lies in one component, or the OR-combined bitmaps of
-   the two bound their overlap too low; only then do shingles move.  Inside a
-   task, bitmaps of ever smaller nodes do the same before two sets are compared.
+   the two bound their overlap too low.  For the rest, a few bits for each shingle
+   tell which sets differ too much.  Shingles move only for the sets that are left.
+   Inside a task, bitmaps of ever smaller nodes do the same before two sets are compared.
+   Pairs go in turns, so what moves at once is bounded by the size of all sets.
 
 Thus a large group of near copies costs no comparison of all its pairs, and
 no group has to fit into one task.
@@ -245,12 +247,87 @@ def _link_within(percent: int):
     return run
 
 
+def odd_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of at least four times as many slots as shingles: whether an odd number falls there.
+
+    Two sets differ by at least as many shingles as such bits.  Both halves of the bits, combined by XOR, are those for half the slots."""
+    slots = _slots(len(shingles))
+    at = (ta.mix(shingles) & np.uint64(slots - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=slots) & 1).astype(np.uint8)).view(np.uint64)
+
+
+def _slots(size: int) -> int:
+    return 1 << max(6, (4 * int(size) - 1).bit_length())
+
+
+def _folded(bits: np.ndarray, words: int) -> np.ndarray:
+    while bits.shape[-1] > words:
+        half = bits.shape[-1] // 2
+        bits = bits[..., :half] ^ bits[..., half:]
+    return bits
+
+
+class _OddBits:
+    """The odd bits of all sets of a node, in groups of equally many slots."""
+
+    def __init__(self, row: dict):
+        self.ids, self.component, self.size = (row[c].values.to_numpy(zero_copy_only=False) for c in ("ids", "components", "sizes"))
+        words = np.array([_slots(n) // 64 for n in self.size])
+        bits, ends = np.frombuffer(row["odd"].as_py(), np.uint64), np.cumsum(words)
+        self.groups = [(at, np.stack([bits[ends[i] - w:ends[i]] for i in at])) for w in np.unique(words) for at in [np.flatnonzero(words == w)]]
+
+
+def near_sets(left: _OddBits, right: _OddBits, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets of either node may link with one of another component in the other node."""
+    use, o_use = np.zeros(len(left.ids), bool), np.zeros(len(right.ids), bool)
+    for at, bits in left.groups:
+        for o_at, o_bits in right.groups:
+            low, high = left.size[at], right.size[o_at]
+            if 100 * low.max() < percent * high.min() or 100 * high.max() < percent * low.min():
+                continue
+            words = min(bits.shape[1], o_bits.shape[1])
+            ours, theirs = _folded(bits, words), _folded(o_bits, words)
+            for i, one in zip(at, ours):
+                other = left.component[i] != right.component[o_at]
+                if other.any():
+                    differ = np.bitwise_count(theirs ^ one).sum(1, dtype=np.int64)
+                    near = other & ((100 + percent) * differ <= (100 - percent) * (left.size[i] + right.size[o_at]))
+                    use[i] |= near.any()
+                    o_use[o_at] |= near
+    return use, o_use
+
+
+def _near_sets(percent: int):
+    def run(batches):
+        for batch in batches:
+            found = {c: [] for c in ("node", "o_node", "use", "o_use", "moved")}
+            for node, o_node, a, b in zip(*[batch[c] for c in ("node", "o_node", "odd", "o_odd")]):
+                left, right = _OddBits(a), _OddBits(b)
+                use, o_use = near_sets(left, right, percent)
+                if use.any():
+                    for c, value in zip(found, (node.as_py(), o_node.as_py(), left.ids[use], right.ids[o_use], 8 * int(left.size[use].sum()))):
+                        found[c].append(value)
+            yield pa.RecordBatch.from_arrays([
+                *[pa.array(found[c], pa.int64()) for c in ("node", "o_node")],
+                *[pa.array(found[c], pa.list_(pa.int64())) for c in ("use", "o_use")], pa.array(found["moved"], pa.int64())], names=list(found))
+    return run
+
+
+def _in_turns(pairs: DataFrame, most: int, path: str, step) -> DataFrame:
+    """``step`` over all ``pairs`` of nodes, written to ``path`` in turns that move about ``most`` bytes each."""
+    turns = 1 + (pairs.agg(F.sum("moved")).first()[0] or 0) // most
+    for turn in range(turns):
+        write_table(step(pairs.filter(F.pmod(F.xxhash64("node", "o_node"), F.lit(turns)) == turn)), path, "append")
+    return pairs.sparkSession.read.parquet(path)
+
+
 def _sketch(batches):
     """For each node, the OR of its sets' bitmaps, and how many shingles of a set
-    it can't show, at full and at half size."""
+    it can't show, at full and at half size; and the odd bits of every set."""
     for batch in batches:
         for node, members in zip(batch["node"], batch["members"]):
-            sets = [np.frombuffer(m["shingles"], np.uint64) for m in members.as_py()]
+            members = members.as_py()
+            sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
             bits = np.zeros(1 << max(8, int(4 * max(map(len, sets))).bit_length()), bool)
             hidden = half = 0
             for s in sets:
@@ -258,8 +335,10 @@ def _sketch(batches):
                 bits[at] = True
                 hidden = max(hidden, len(s) - len(np.unique(at)))
                 half = max(half, len(s) - len(np.unique(at % (len(bits) // 2))))
-            yield pa.RecordBatch.from_pydict({"node": [node.as_py()], "bits": [np.packbits(bits).tobytes()],
-                                              "hidden": [hidden], "half": [half]})
+            yield pa.RecordBatch.from_pydict({
+                "node": [node.as_py()], "bits": [np.packbits(bits).tobytes()], "hidden": [hidden], "half": [half],
+                "ids": [[m["set_id"] for m in members]], "components": [[m["component"] for m in members]],
+                "sizes": [[len(s) for s in sets]], "odd": [b"".join(odd_bits(s).tobytes() for s in sets)]})
 
 
 def largest_overlap(one: dict, two: dict) -> int:
@@ -288,9 +367,7 @@ def _link_between(percent: int):
     def run(batches):
         for batch in batches:
             for a, b in zip(batch["members"], batch["others"]):
-                left = _Node(a.as_py())
-                right = _Node(b.as_py()) if b.is_valid else left
-                links = traverse(left, right, percent)
+                links = traverse(_Node(a.as_py()), _Node(b.as_py()), percent)
                 yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()),
                                                   pa.array([y for _, y in links], pa.int64())], names=["u", "v"])
     return run
@@ -401,9 +478,11 @@ def _named_components(docs: DataFrame, id_col: str, text_col: str, words: int, p
     drop_tables(spark, f"{folder}/postings")
     nodes = write_table(_nodes(_placed(placed.select("set_id", "tree", "n", "component").distinct()), sets), f"{folder}/nodes")
     drop_tables(spark, f"{folder}/sets")
-    sketches = nodes.select("node", "members").mapInArrow(_sketch, "node long, bits binary, hidden long, half long")
-    head = write_table(nodes.select("node", "tree", "low", "high", "c_low", "c_high", "w").join(
-        sketches.select("node", F.struct("bits", "hidden", "half").alias("sketch")), "node"), f"{folder}/sketches")
+    sketches = write_table(nodes.select("node", "members").mapInArrow(
+        _sketch, "node long, bits binary, hidden long, half long, ids array<long>, components array<long>, sizes array<long>, odd binary"),
+        f"{folder}/sketches")
+    head = nodes.select("node", "tree", "low", "high", "c_low", "c_high", "w").join(
+        sketches.select("node", F.struct("bits", "hidden", "half").alias("sketch")), "node")
     # Linked sets have a number of keys in common, and so have their trees.  A tree that was one node is done with itself.
     met = placed.groupBy("key", "tree").agg(F.min("need").alias("need"))
     pairs = met.join(met.select("key", F.col("tree").alias("other"), F.col("need").alias("o_need")), "key").filter("tree < other").groupBy(
@@ -417,19 +496,31 @@ def _named_components(docs: DataFrame, id_col: str, text_col: str, words: int, p
         & (F.least("c_low", "o_c_low") != F.greatest("c_high", "o_c_high"))).select(
             "node", "o_node", "sketch", "o_sketch", "low", "o_low", "w", "o_w")
     pairs = pairs.mapInArrow(_may_link(percent), "node long, o_node long, w long, o_w long")
-    # The lighter node of a pair moves to the heavier one.
+    # The lighter node of a pair moves to the heavier one, first with at most a byte for each shingle.
     moves = F.col("w") <= F.col("o_w")
     pairs = write_table(pairs.select(F.when(moves, F.col("node")).otherwise(F.col("o_node")).alias("node"),
-                                     F.when(moves, F.col("o_node")).otherwise(F.col("node")).alias("o_node")), f"{folder}/pairs")
-    left = nodes.select("node", "members").join(pairs.select("node").distinct(), "node", "left_semi")
-    right = nodes.select(F.col("node").alias("o_node"), F.col("members").alias("others")).join(
-        pairs.filter("node != o_node").select("o_node").distinct(), "o_node", "left_semi")
-    last = pairs.join(left, "node").join(right, "o_node", "left").select(
-        "members", F.when(F.col("node") != F.col("o_node"), F.col("others")).alias("others"))
-    last = write_table(last.mapInArrow(_link_between(percent), "u long, v long"), f"{folder}/links-between")
+                                     F.when(moves, F.col("o_node")).otherwise(F.col("node")).alias("o_node"),
+                                     F.least("w", "o_w").alias("moved")), f"{folder}/pairs")
+    most = 16 * (nodes.agg(F.sum("w")).first()[0] or 1)  # twice the bytes of all shingles
+    odd = sketches.select("node", F.struct("ids", "components", "sizes", "odd").alias("odd"))
+    near = _in_turns(pairs, most, f"{folder}/near", lambda some: some.join(odd, "node").join(
+        odd.select(F.col("node").alias("o_node"), F.col("odd").alias("o_odd")), "o_node").select("node", "o_node", "odd", "o_odd").mapInArrow(
+            _near_sets(percent), "node long, o_node long, use array<long>, o_use array<long>, moved long"))
+
+    def used(members: str, ids: str):
+        return F.filter(members, lambda m: F.array_contains(ids, m["set_id"])).alias(members)
+
+    def links(some: DataFrame) -> DataFrame:
+        left = nodes.select("node", "members").join(some.select("node").distinct(), "node", "left_semi")
+        right = nodes.select(F.col("node").alias("o_node"), F.col("members").alias("others")).join(
+            some.select("o_node").distinct(), "o_node", "left_semi")
+        return some.join(left, "node").select("o_node", "o_use", used("members", "use")).join(right, "o_node").select(
+            "members", used("others", "o_use")).mapInArrow(_link_between(percent), "u long, v long")
+
+    last = _in_turns(near, most, f"{folder}/links-between", links)
     linked = components(first.union(second).union(last), f"{folder}/components").withColumnRenamed("node", "set_id")
     drop_tables(spark, *[f"{folder}/{name}" for name in (
-        "trees", "places", "links-within", "links-among", "links-between", "known", "placed", "nodes", "sketches", "pairs")])
+        "trees", "places", "links-within", "links-among", "links-between", "known", "placed", "nodes", "sketches", "pairs", "near")])
 
     # Name components by their smallest document.
     sized = signed.filter("n > 0").groupBy("set_id").agg(F.min("doc").alias("low"), F.count("*").alias("copies"))

@@ -1,8 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from heliotrope.llm import signature_join
 from heliotrope.llm.signature_join import jaccard_components, keep_one_per_component
 
 
@@ -90,3 +93,34 @@ def test_short_pair_alone_with_one_common_key(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     out = jaccard_components(docs, words=1, percent=80).collect()
     assert sorted(map(tuple, out)) == brute_force(rows, 1, 80) == [(1, 4, 1), (2, 5, 1)]
+
+
+def test_only_sets_that_may_link_move_with_their_shingles():
+    r = np.random.default_rng(5)
+    pool = r.integers(0, 2 ** 63, 5000).astype(np.uint64)
+
+    def node(number, sets):
+        members = [{"set_id": 10 * number + i, "component": 10 * number + i, "shingles": s.tobytes()} for i, s in enumerate(sets)]
+        return pa.RecordBatch.from_pylist([{"node": number, "members": members}])
+
+    # Of 1000 shingles, the second node's sets share 900 (81.8% of the union), 840 (72.4%) and none with the first's.
+    alike = [np.concatenate([pool[:n], pool[2000 + n:3000]]) for n in (900, 840, 0)]
+    one, two = (next(signature_join._sketch([node(k, sets)])) for k, sets in ((1, [pool[:1000]]), (2, alike)))
+    odd = [pa.array(batch.select(["ids", "components", "sizes", "odd"]).to_pylist(), pa.struct(
+        [("ids", pa.list_(pa.int64())), ("components", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("odd", pa.binary())]))
+        for batch in (one, two)]
+    pairs = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([2]), *odd], names=["node", "o_node", "odd", "o_odd"])
+    found = next(signature_join._near_sets(80)([pairs])).to_pylist()
+    assert found == [{"node": 1, "o_node": 2, "use": [10], "o_use": [20], "moved": 8000}]
+
+
+@pytest.mark.parametrize("sizes", [(1, 1), (5, 4), (16, 17), (300, 250), (1000, 1100)])
+def test_odd_bits_never_exceed_the_difference(sizes):
+    r = np.random.default_rng(sum(sizes))
+    for common in range(0, min(sizes) + 1, 1 + min(sizes) // 7):
+        pool = r.integers(0, 2 ** 63, sum(sizes)).astype(np.uint64)
+        a, b = pool[:sizes[0]], pool[sizes[0] - common:sizes[0] - common + sizes[1]]
+        bits = [signature_join.odd_bits(s) for s in (a, b)]
+        words = min(map(len, bits))
+        differ = np.bitwise_count(signature_join._folded(bits[0], words) ^ signature_join._folded(bits[1], words)).sum()
+        assert differ <= sum(sizes) - 2 * common
