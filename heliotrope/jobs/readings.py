@@ -118,13 +118,13 @@ def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid slot with the 10 measures filled up to 12 cells from each side."""
     readings = read_readings(spark, data_dir)
-    filled = plan.filled_grid(dedupe_op(readings), readings, full_grid=True)
+    filled = plan.filled_grid(plan.deduped_on_grid(readings), readings, full_grid=True)
     return filled.select(*KEY, "ts", *MEASURES, "is_inserted")
 
 
 def _filled(spark, data_dir):
     readings = read_readings(spark, data_dir)
-    return plan.filled_grid(dedupe_op(readings), readings)
+    return plan.filled_grid(plan.deduped_on_grid(readings), readings)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

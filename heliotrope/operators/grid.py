@@ -66,6 +66,25 @@ def time_grid(df: DataFrame, keys=config.KEYS, ts: str = "ts",
     return grid_slots(series_bounds(df, keys, ts), keys, ts, step_seconds, bucket_slots)
 
 
+def place_on_grid(df: DataFrame, times: DataFrame | None = None, keys=config.KEYS, ts: str = "ts",
+                  step_seconds: int = config.STEP_SECONDS,
+                  bucket_slots: int = config.ROWS_PER_BUCKET) -> DataFrame:
+    """Rows on their series' grid with position ``pos`` and bucket ``gb``; rows off the grid are dropped.
+
+    A grid starts at the first of ``times``, (keys, ts) rows that default to ``df``."""
+    keys = list(keys)
+    step = _step_micros(step_seconds)
+    bounds = series_bounds((df if times is None else times).select(*keys, ts), keys, ts).select(*keys, "first_ts")
+    return (
+        df.join(bounds, keys)
+        .withColumn("_off", F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col(ts)))
+        .filter(F.col("_off") % F.lit(step) == 0)
+        .withColumn("pos", (F.col("_off") / F.lit(step)).cast("long"))
+        .withColumn("gb", F.floor(F.col("pos") / F.lit(bucket_slots)))
+        .drop("first_ts", "_off")
+    )
+
+
 def align_to_grid(df: DataFrame, measures, keys=config.KEYS, ts: str = "ts",
                   step_seconds: int = config.STEP_SECONDS,
                   bucket_slots: int = config.ROWS_PER_BUCKET,
@@ -79,6 +98,8 @@ def align_to_grid(df: DataFrame, measures, keys=config.KEYS, ts: str = "ts",
 
     Readings and slots meet in one shuffle on ``(keys, gb)``: the union is
     sorted by position and each slot keeps its reading when there is one.
+    Rows that ``place_on_grid`` has placed keep their ``pos`` and ``gb``, and
+    aren't shuffled again if they lie together by these already.
 
     With ``reach``, only buckets holding a slot at most ``reach`` positions
     from a reading are generated.  That is exact for consumers that fill at
@@ -90,25 +111,15 @@ def align_to_grid(df: DataFrame, measures, keys=config.KEYS, ts: str = "ts",
     series bounds and occupied buckets need not recompute the dedupe.
     """
     keys = list(keys)
-    step = _step_micros(step_seconds)
     times = (df if times is None else times).select(*keys, ts)
     bounds = series_bounds(times, keys, ts)
 
-    def on_grid(rows):
-        return (
-            rows.join(bounds, keys)
-            .withColumn("_off", F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col(ts)))
-            .filter(F.col("_off") % F.lit(step) == 0)
-            .withColumn("pos", (F.col("_off") / F.lit(step)).cast("long"))
-            .withColumn("gb", F.floor(F.col("pos") / F.lit(bucket_slots)))
-        )
-
-    readings = on_grid(df).withColumn("_kind", F.lit(0)).select(
-        *keys, ts, "pos", "gb", *measures, "_kind")
+    placed = df if {"pos", "gb"} <= set(df.columns) else place_on_grid(df, times, keys, ts, step_seconds, bucket_slots)
+    readings = placed.withColumn("_kind", F.lit(0)).select(*keys, ts, "pos", "gb", *measures, "_kind")
     near = None
     if reach is not None:
         g = F.lit(bucket_slots)
-        near = on_grid(times).select(
+        near = place_on_grid(times, None, keys, ts, step_seconds, bucket_slots).select(
             *keys,
             F.explode(F.array_distinct(F.array(
                 F.floor((F.col("pos") - F.lit(reach)) / g),

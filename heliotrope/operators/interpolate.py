@@ -2,12 +2,44 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotrope import config
 
 
+def _anchors(valid: np.ndarray, pos: np.ndarray, values: np.ndarray, beyond: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row, whether a valid cell lies at or before it, that cell's position and its value.
+
+    ``beyond`` is the nearest valid cell (position, value) before the first row, or (None, None)."""
+    last = np.maximum.accumulate(np.where(valid, np.arange(1, len(pos) + 1), 0))
+    known = beyond[0] is not None
+    return (last > 0) | known, np.r_[beyond[0] if known else 0, pos][last], np.r_[beyond[1] if known else 0.0, values][last]
+
+
+def _fill(cols: list[str], pos: str, limit: int):
+    def run(rows: pa.Table, beyond: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return rows
+        rows, beyond = rows.sort_by(pos), beyond.to_pylist()[0]
+        at = rows[pos].to_numpy()
+        for i, c in enumerate(cols):
+            valid = rows[c].is_valid().to_numpy()
+            if valid.all():
+                continue
+            values = rows[c].fill_null(0.0).to_numpy()
+            before, p, pv = _anchors(valid, at, values, (beyond[f"_ipp_{i}"], beyond[f"_ipv_{i}"]))
+            after, n, nv = (a[::-1] for a in _anchors(valid[::-1], at[::-1], values[::-1], (beyond[f"_inp_{i}"], beyond[f"_inv_{i}"])))
+            near_before, near_after = before & (at - p <= limit), after & (n - at <= limit)
+            between = pv + (nv - pv) * (at - p) / np.where(n == p, 1, n - p)
+            filled = np.where(valid, values, np.where(before & after, between, np.where(before, pv, nv)))
+            rows = rows.set_column(rows.column_names.index(c), c, pa.array(filled, mask=~(valid | near_before | near_after)))
+        return rows
+    return run
+
+
 def interpolate_linear(df: DataFrame, cols=config.MEASURES, keys=config.KEYS,
                        pos: str = "pos", bucket: str = "gb",
                        limit: int = config.FILL_LIMIT) -> DataFrame:
@@ -19,66 +51,26 @@ def interpolate_linear(df: DataFrame, cols=config.MEASURES, keys=config.KEYS,
     or after the last valid cell that cell's value is copied for up to
     ``limit`` positions.  Other nulls stay null.
 
-    Works on ``(keys, bucket)`` partitions: anchors inside a bucket come
-    from running windows (one ascending and one descending, never a frame
-    to ``unboundedFollowing``), anchors beyond it from a per-bucket summary.
+    Works on ``(keys, bucket)`` groups: anchors inside a bucket come from its
+    own rows, anchors beyond it from a summary with one row per bucket.
     """
-    keys = list(keys)
-    cols = list(cols)
-    p = F.col(pos)
-    part = Window.partitionBy(*keys, bucket)
-    up = part.orderBy(p).rowsBetween(Window.unboundedPreceding, 0)
-    down = part.orderBy(p.desc()).rowsBetween(Window.unboundedPreceding, 0)
-
-    def valid_pos(c):
-        return F.when(F.col(c).isNotNull(), p)
-
-    local = df.withColumns(
-        {f"_pp_{i}": F.last(valid_pos(c), True).over(up) for i, c in enumerate(cols)}
-        | {f"_pv_{i}": F.last(c, True).over(up) for i, c in enumerate(cols)}
-    ).withColumns(
-        {f"_np_{i}": F.last(valid_pos(c), True).over(down) for i, c in enumerate(cols)}
-        | {f"_nv_{i}": F.last(c, True).over(down) for i, c in enumerate(cols)}
-    )
-
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [
-            F.max(valid_pos(c)).alias(f"_lp_{i}"),
-            F.max_by(c, valid_pos(c)).alias(f"_lv_{i}"),
-            F.min(valid_pos(c)).alias(f"_fp_{i}"),
-            F.min_by(c, valid_pos(c)).alias(f"_fv_{i}"),
-        ]
-    summary = df.groupBy(*keys, bucket).agg(*aggs)
+    keys, cols = list(keys), list(cols)
+    group = [*keys, bucket]
+    double = {c: F.col(c).cast("double") for c in cols}
+    df = df.withColumns(double | {pos: F.col(pos).cast("long")}).dropna(subset=[*group, pos])
+    valid_pos = [F.when(F.col(c).isNotNull(), F.col(pos)) for c in cols]
+    summary = df.groupBy(*group).agg(*[
+        cell for i, (c, at) in enumerate(zip(cols, valid_pos)) for cell in (
+            F.max(at).alias(f"_lp_{i}"), F.max_by(c, at).alias(f"_lv_{i}"),
+            F.min(at).alias(f"_fp_{i}"), F.min_by(c, at).alias(f"_fv_{i}"))])
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     incoming = summary.select(
-        *keys,
-        bucket,
+        *[F.col(k).alias(k) for k in group],  # columns of their own, to tell both sides apart
         *[F.last(f"_lp_{i}", True).over(before).alias(f"_ipp_{i}") for i in range(len(cols))],
         *[F.last(f"_lv_{i}", True).over(before).alias(f"_ipv_{i}") for i in range(len(cols))],
         *[F.last(f"_fp_{i}", True).over(after).alias(f"_inp_{i}") for i in range(len(cols))],
         *[F.last(f"_fv_{i}", True).over(after).alias(f"_inv_{i}") for i in range(len(cols))],
     )
-    joined = local.join(incoming, [*keys, bucket])
-
-    lim = F.lit(limit)
-    filled = {}
-    for i, c in enumerate(cols):
-        pp = F.coalesce(F.col(f"_pp_{i}"), F.col(f"_ipp_{i}"))
-        pv = F.coalesce(F.col(f"_pv_{i}"), F.col(f"_ipv_{i}"))
-        np_ = F.coalesce(F.col(f"_np_{i}"), F.col(f"_inp_{i}"))
-        nv = F.coalesce(F.col(f"_nv_{i}"), F.col(f"_inv_{i}"))
-        near_prev = (p - pp) <= lim
-        near_next = (np_ - p) <= lim
-        filled[c] = (
-            F.when(F.col(c).isNotNull(), F.col(c))
-            .when(pp.isNotNull() & np_.isNotNull() & (near_prev | near_next),
-                  pv + (nv - pv) * (p - pp) / (np_ - pp))
-            .when(pp.isNotNull() & np_.isNull() & near_prev, pv)
-            .when(pp.isNull() & np_.isNotNull() & near_next, nv)
-        )
-    helpers = [f"_{k}_{i}" for i in range(len(cols))
-               for k in ("pp", "pv", "np", "nv", "ipp", "ipv", "inp", "inv")]
-    return joined.withColumns(filled).drop(*helpers)
+    return df.groupBy(*group).cogroup(incoming.groupBy(*group)).applyInArrow(_fill(cols, pos, limit), df.schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from heliotrope import config
 from heliotrope.operators import cleaning as ops
 from heliotrope.operators.dedupe import dedupe_timestamps
-from heliotrope.operators.grid import align_to_grid
+from heliotrope.operators.grid import align_to_grid, place_on_grid
 from heliotrope.operators.interpolate import interpolate_linear
 
 CLEAN_COLUMNS = (
@@ -18,6 +18,15 @@ CLEAN_COLUMNS = (
 )
 
 
+def deduped_on_grid(readings: DataFrame, keys=config.KEYS, order=None) -> DataFrame:
+    """One reading per series and grid slot, with ``pos`` and ``gb``.
+
+    Readings are spread by grid bucket before repeats are dropped, so the steps
+    that follow find them in place."""
+    placed = place_on_grid(readings, keys=keys).repartition(*keys, "gb")
+    return dedupe_timestamps(placed, [*keys, "gb"], order=order)
+
+
 def repair(deduped: DataFrame, rules=config.OUTLIER_RULES,
            rainfall_floor: float | None = None) -> DataFrame:
     """Probe mean and outlier replacement (and optionally the rainfall floor)."""
@@ -67,7 +76,7 @@ def clean_readings(readings: DataFrame, keys=config.KEYS, limit: int = config.FI
     (default: latest delivery).  With ``keep_grid`` the grid position
     ``pos`` and bucket ``gb`` stay, for plans that number rows next.
     """
-    deduped = dedupe_timestamps(readings, keys, order=order)
+    deduped = deduped_on_grid(readings, keys, order)
     filled = filled_grid(deduped, readings, keys, limit, rainfall_floor=rainfall_floor)
     out = finish_clean(filled, years, from_year)
     extra = ["pos", "gb"] if keep_grid else []
